@@ -45,14 +45,14 @@ def flag_late(df: DataFrame, order: list[str], bucket: Column, time_col: str, al
 
 
 def running_count(df: DataFrame, key: list[str], order: list[str], bucket: Column,
-                  out: str = "count") -> DataFrame:
+                  out: str = "count", chunk: int | None = None) -> DataFrame:
     """Number each row within its key in ``order``: 1, 2, ... up to the key's total.
 
     Rows equal in key and order are copies and get consecutive numbers. The
     count is the key's rows in earlier buckets (a window over the small
     per-bucket totals) plus the rows before it in its bucket.
     """
-    from roadwatch.operators.expand import repeat_rows
+    from roadwatch.operators.expand import DEFAULT_CHUNK, repeat_rows
 
     runs = df.groupBy(*key, *order).agg(F.count(F.lit(1)).alias("_m")).withColumn("_b", bucket)
     totals = runs.groupBy(*key, "_b").agg(F.sum("_m").alias("_bm"))
@@ -67,5 +67,5 @@ def running_count(df: DataFrame, key: list[str], order: list[str], bucket: Colum
     runs = runs.withColumn("_loc", F.coalesce(F.sum("_m").over(local), F.lit(0)))
     runs = runs.join(offsets, [*key, "_b"])
     runs = runs.withColumn("_base", F.col("_off") + F.col("_loc"))
-    rows = repeat_rows(runs.select(*key, *order, "_base", "_m"), "_m")
+    rows = repeat_rows(runs.select(*key, *order, "_base", "_m"), "_m", chunk=chunk or DEFAULT_CHUNK)
     return rows.select(*key, *order, (F.col("_base") + F.col("_i")).cast("long").alias(out))

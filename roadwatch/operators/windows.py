@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.timecols import window_starts
-from roadwatch.operators.expand import repeat_rows
+from roadwatch.operators.expand import DEFAULT_CHUNK, repeat_rows
 
 
 def with_sliding_windows(df: DataFrame, time_col: str, size: int, slide: int,
@@ -28,7 +28,8 @@ def with_sliding_windows(df: DataFrame, time_col: str, size: int, slide: int,
 
 
 def sliding_count_window(df: DataFrame, keys: list[str], time_col: str, size: int,
-                         first_col: str = "first_time", size_col: str = "window_size") -> DataFrame:
+                         first_col: str = "first_time", size_col: str = "window_size",
+                         chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Per input row: its keys and time, the size of its count window (1..size)
     and the time of the earliest row in that window.
 
@@ -73,7 +74,7 @@ def sliding_count_window(df: DataFrame, keys: list[str], time_col: str, size: in
                         head_first.cast("int").alias(first_col))
         )
     tail = runs.where(F.col("_n") > back).withColumn("_rest", F.col("_n") - back)
-    tail = repeat_rows(tail.select(*keys, time_col, "_rest"), "_rest").select(
+    tail = repeat_rows(tail.select(*keys, time_col, "_rest"), "_rest", chunk=chunk).select(
         *keys, time_col, F.lit(size).cast("int").alias(size_col), t.cast("int").alias(first_col)
     )
     outputs.append(tail)

@@ -15,6 +15,8 @@ from roadwatch.sinks.files import read_csv_folder, write_csv, write_text
 from roadwatch.sources.tables import position_reports
 
 ALL_COLUMNS = REPORT_FIELDS + ["received_at"]
+# Sort order of reports: vehicle, then time, then the remaining fields.
+REPORT_ORDER = ["vid", "time_s", "spd", "xway", "lane", "dir", "seg", "pos", "received_at"]
 SPEED_FINE_SCHEMA = int_schema(tm.SPEED_FINE_COLUMNS)
 ALERT_SCHEMA = int_schema(tm.ALERT_COLUMNS)
 FINE_SCHEMA = int_schema(["vid", "time_start", "time_end"])
@@ -39,7 +41,7 @@ def sorted_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     The sort range-partitions on the whole key, so the long run of vehicle 0
     is spread over several tasks by its times.
     """
-    return position_reports(spark, tables_dir).orderBy(*[F.col(c).asc_nulls_first() for c in ALL_COLUMNS])
+    return position_reports(spark, tables_dir).orderBy(*[F.col(c).asc_nulls_first() for c in REPORT_ORDER])
 
 
 def with_lateness(reports: DataFrame, allowed: int = LATE_SECONDS) -> DataFrame:
