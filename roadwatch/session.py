@@ -44,3 +44,27 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/roadwatch/{name}-{uuid.uuid4().hex[:16]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per application).
+
+    Needed where Python functions run on workers, such as the stateful count
+    window; it does what ``--py-files`` does at submit time.
+    """
+    import shutil
+    from pathlib import Path
+
+    import roadwatch
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = Path(roadwatch.__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="roadwatch-code-")
+    archive = shutil.make_archive(f"{folder}/roadwatch", "zip", root_dir=pkg.parent, base_dir=pkg.name)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
