@@ -2,39 +2,30 @@
 
 Several operators first collapse repeated rows into one row with a count, so
 that a hot group of copies costs one row in every shuffle. Expanding such a
-row inside one task would put all its copies there again, so counts above
-``chunk`` are cut into chunks that are spread over the cluster first.
+row inside one task would put all its copies there again. Rows with a count
+of one pass through; rows with larger counts are cut into chunks of at most
+``chunk`` copies, hash-partitioned so the chunks spread over the cluster,
+and expanded there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1 << 16
 
 
-def repeat_rows(df: DataFrame, count_col: str, index_col: str = "_i", chunk: int = DEFAULT_CHUNK,
-                spread_partitions: int | None = None) -> DataFrame:
-    """Emit each row ``count_col`` times, numbering the copies 1..count in ``index_col``.
-
-    Rows with small counts are expanded in place. Rows with counts above
-    ``chunk`` are first split into chunk descriptors and hash-partitioned, so
-    each task expands at most ``chunk`` copies of any row.
-    """
-    n = F.col(count_col)
-    cols = [c for c in df.columns]
-    small = df.where(n <= chunk).select(*cols, F.explode(F.sequence(F.lit(1), n.cast("long"))).alias(index_col))
-    big = df.where(n > chunk)
+def repeat_rows(df: DataFrame, count_col: str, index_col: str = "_i", chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Emit each row ``count_col`` times, numbering the copies 1..count in ``index_col``."""
+    n = F.col(count_col).cast("long")
+    cols = list(df.columns)
+    single = df.where(n == 1).select(*cols, F.lit(1).cast("long").alias(index_col))
+    multi = df.where(n > 1)
     n_chunks = F.ceil(n / F.lit(chunk))
-    pieces = big.select(*cols, F.explode(F.sequence(F.lit(0), (n_chunks - 1).cast("long"))).alias("_chunk"))
-    key_cols = [F.col(c) for c in cols] + [F.col("_chunk")]
-    pieces = pieces.repartition(spread_partitions, *key_cols) if spread_partitions else pieces.repartition(*key_cols)
+    pieces = multi.select(*cols, F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)).alias("_chunk"))
+    pieces = pieces.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
     lo = F.col("_chunk") * chunk + 1
-    hi = F.least(n.cast("long"), (F.col("_chunk") + 1) * chunk)
-    big_rows = pieces.select(*cols, F.explode(F.sequence(lo, hi)).alias(index_col))
-    return small.unionByName(big_rows)
-
-
-def index_col(name: str = "_i") -> Column:
-    return F.col(name)
+    hi = F.least(n, (F.col("_chunk") + 1) * chunk)
+    spread = pieces.select(*cols, F.explode(F.sequence(lo, hi)).alias(index_col))
+    return single.unionByName(spread)

@@ -42,8 +42,9 @@ def sliding_count_window(df: DataFrame, keys: list[str], time_col: str, size: in
     runs = df.groupBy(*keys, time_col).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(time_col)
     before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # The key's first time, as a running minimum over the same ordered window.
     runs = runs.withColumn("_c", before).withColumn(
-        "_t0", F.min(time_col).over(Window.partitionBy(*keys))
+        "_t0", F.min(time_col).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     back = size - 1
     for k in range(1, back + 1):
@@ -60,25 +61,24 @@ def sliding_count_window(df: DataFrame, keys: list[str], time_col: str, size: in
             expr = F.when(cond, F.col(f"_t{k}")) if expr is None else expr.when(cond, F.col(f"_t{k}"))
         return expr
 
-    # The first rows of a run see rows of earlier runs; the others only their own run.
-    n_head = F.least(F.col("_n"), F.lit(back)) if back else F.lit(0)
-    rank = F.col("_c") + F.col("_h")
-    q = rank - back
-    head_first = F.when(rank <= back, F.col("_t0")).otherwise(time_at(q)) if back else t
-    head = runs.withColumn("_h", F.explode(F.sequence(F.lit(1), n_head.cast("long")))) if back else None
-    outputs = []
+    # The first rows of a run see rows of earlier runs; the rest only their own
+    # run and all share one window. Each run becomes up to ``back`` single
+    # entries plus one counted entry for the rest, expanded afterwards.
+    def entry(wsize, first, count):
+        return F.struct(wsize.cast("int").alias("ws"), first.cast("int").alias("ft"), count.cast("long").alias("cnt"))
+
+    rest = F.when(F.col("_n") > back, F.array(entry(F.lit(size), t, F.col("_n") - back))).otherwise(F.array())
     if back:
-        outputs.append(
-            head.select(*keys, time_col,
-                        F.least(rank, F.lit(size)).cast("int").alias(size_col),
-                        head_first.cast("int").alias(first_col))
-        )
-    tail = runs.where(F.col("_n") > back).withColumn("_rest", F.col("_n") - back)
-    tail = repeat_rows(tail.select(*keys, time_col, "_rest"), "_rest", chunk=chunk).select(
-        *keys, time_col, F.lit(size).cast("int").alias(size_col), t.cast("int").alias(first_col)
+        def head(h):
+            rank = F.col("_c") + h
+            first = F.when(rank <= back, F.col("_t0")).otherwise(time_at(rank - back))
+            return entry(F.least(rank, F.lit(size)), first, F.lit(1))
+
+        heads = F.transform(F.sequence(F.lit(1).cast("long"), F.least(F.col("_n"), F.lit(back)).cast("long")), head)
+        entries = F.concat(heads, rest)
+    else:
+        entries = rest
+    exploded = runs.select(*keys, time_col, F.explode(entries).alias("_e")).select(
+        *keys, time_col, F.col("_e.ws").alias(size_col), F.col("_e.ft").alias(first_col), F.col("_e.cnt").alias("_cnt")
     )
-    outputs.append(tail)
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out
+    return repeat_rows(exploded, "_cnt", chunk=chunk).drop("_cnt", "_i")
