@@ -19,18 +19,22 @@ def max_before(df: DataFrame, order: list[str], bucket: Column, value: str, out:
     strictly smaller (rows with an equal key do not count); null for rows with
     nothing before them.
 
-    ``bucket`` must be a coarsening of the order: a key's bucket never
-    decreases as the key grows. The bucket table holds one row per bucket and
+    ``bucket`` must be a coarsening of the order (a key's bucket never
+    decreases as the key grows) and never null. The bucket table holds one row per bucket and
     each within-bucket window holds one row per distinct key of that bucket.
     """
     keys = df.groupBy(*order).agg(F.max(value).alias("_v")).withColumn("_b", bucket)
-    buckets = keys.groupBy("_b").agg(F.max("_v").alias("_bv"))
+    in_bucket = Window.partitionBy("_b").orderBy(*order)
+    # One window over the bucket-partitioned keys gives both the maximum of
+    # earlier keys in the bucket and the bucket's own maximum, so both uses
+    # below share a single computation of the keys.
+    keys = keys.withColumn("_in", F.max("_v").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
+        "_bv", F.max("_v").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    buckets = keys.groupBy("_b").agg(F.max("_bv").alias("_bv"))
     carry = buckets.select(
         "_b", F.max("_bv").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
     )
-    within = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    keys = keys.withColumn("_in", F.max("_v").over(within)).join(carry, "_b")
-    keys = keys.select(*order, F.greatest("_carry", "_in").alias(out))
+    keys = keys.join(carry, "_b").select(*order, F.greatest("_carry", "_in").alias(out))
     return df.join(keys, order)
 
 

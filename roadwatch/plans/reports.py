@@ -44,10 +44,15 @@ def sorted_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return position_reports(spark, tables_dir).orderBy(*[F.col(c).asc_nulls_first() for c in REPORT_ORDER])
 
 
+def arrival_second(us):
+    """The whole second of an arrival time in microseconds (0 when unknown)."""
+    return F.coalesce(F.floor(us / 1_000_000), F.lit(0).cast("long"))
+
+
 def with_lateness(reports: DataFrame, allowed: int = LATE_SECONDS) -> DataFrame:
     """Reports with ``max_seen`` (largest time_s received strictly earlier) and ``late``."""
     df = reports.withColumn("_us", micros(F.col("received_at")))
-    out = flag_late(df, ["_us"], F.floor(F.col("_us") / 1_000_000), "time_s", allowed)
+    out = flag_late(df, ["_us"], arrival_second(F.col("_us")), "time_s", allowed)
     return out.drop("_us")
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from roadwatch.functions.timecols import micros
 from roadwatch.operators import text as tx
 from roadwatch.operators.ordering import running_count
+from roadwatch.plans.reports import arrival_second
 from roadwatch.session import run_dir
 from roadwatch.sources.tables import text_lines
 
-# Relative standard error of the distinct-word sketch (HyperLogLog++).
-DISTINCT_WORDS_RSD = 0.005
+# Relative standard error of the distinct-word sketch (HyperLogLog++): 2^15
+# registers, a standard error near 0.57%, so a 2% error is 3.5 of them.
+DISTINCT_WORDS_RSD = 0.007
 # Share of all occurrences that makes a word a heavy hitter, and the support
 # used to gather candidates (a little lower, so no heavy hitter is missed).
 HEAVY_SHARE = 0.001
@@ -50,7 +52,7 @@ def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     toks = _tokens(spark, tables_dir, ["received_at", "line_id"]).withColumn("_us", micros(F.col("received_at")))
     counted = running_count(toks.select("word", "_us", "line_id", "position"), ["word"],
-                            ["_us", "line_id", "position"], F.floor(F.col("_us") / 1_000_000))
+                            ["_us", "line_id", "position"], arrival_second(F.col("_us")))
     return counted.select("line_id", "position", "word", "count")
 
 

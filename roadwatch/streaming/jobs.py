@@ -23,6 +23,7 @@ from roadwatch.functions.timecols import micros
 from roadwatch.operators import telematics as tm
 from roadwatch.operators.ingest import judge_lines
 from roadwatch.operators.text import tokens
+from roadwatch.plans.reports import arrival_second
 from roadwatch.schema import (
     ACCIDENT_REPORTS, LATE_SECONDS, LOCATION, POSITION_REPORTS_SCHEMA, REPORT_FIELDS, TRIP_GAP_SECONDS,
     WINDOW_SECONDS, WINDOW_SLIDE_SECONDS, ZONE_FIRST_SEGMENT, ZONE_LAST_SEGMENT, ZONE_MIN_SECONDS,
@@ -78,7 +79,7 @@ def start_report_lateness(spark: SparkSession, landing: str, out_dir: str, check
     """Split landed reports into ``on_time`` and ``late`` folders under ``out_dir``,
     in order of ``received_at``."""
     stream = report_stream(spark, landing).withColumn("_us", micros(F.col("received_at")))
-    return start_late_split(stream, out_dir, checkpoint, ["_us"], F.floor(F.col("_us") / 1_000_000), "time_s",
+    return start_late_split(stream, out_dir, checkpoint, ["_us"], arrival_second(F.col("_us")), "time_s",
                             allowed, keep=[*REPORT_FIELDS, "received_at"], available_now=available_now)
 
 
