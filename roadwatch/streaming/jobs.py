@@ -280,3 +280,9 @@ def run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def start_console(df: DataFrame, mode: str = "update", available_now: bool = True):
+    """Print each micro-batch's rows to standard output."""
+    w = df.writeStream.format("console").outputMode(mode).option("truncate", "false")
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()

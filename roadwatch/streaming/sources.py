@@ -54,3 +54,21 @@ def kept_above_watermark(cond: Column, ts: Column) -> Column:
     time. Mentioning the column keeps every row counting towards it.
     """
     return cond | ts.isNull()
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines read from a TCP socket, as ``text``.
+
+    Spark reads a socket on the driver and cannot replay it after a failure,
+    so it suits demonstrations only; landing files is the form that scales
+    and recovers.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load().select(
+        F.col("value").alias("text"))
+
+
+def feed_text_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """Raw feed lines from plain text files landing under ``landing``:
+    ``file_name`` and ``line`` (a text reader gives no line numbers)."""
+    r = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+    return r.text(landing).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
