@@ -287,3 +287,23 @@ def segment_speed_windows(reports: DataFrame, size: int = WINDOW_SECONDS, slide:
     return windowed.groupBy("xway", "dir", "seg", "window_start").agg(
         F.count(F.lit(1)).alias("reports"), F.countDistinct("vid").alias("vehicles"), F.avg("spd").alias("avg_spd")
     )
+
+
+# Data quality and time profiles
+
+def report_duplicates(reports: DataFrame) -> DataFrame:
+    """Reports received more than once (retransmits and exact copies): the
+    eight fields, copies, and first and last arrival."""
+    return reports.groupBy(*REPORT_FIELDS).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    ).where(F.col("copies") > 1)
+
+
+def fines_per_hour(reports: DataFrame, limit: int = SPEED_LIMIT_MPH) -> DataFrame:
+    """Speed fines and fined vehicles per expressway and hour of event time."""
+    hour = F.floor(F.col("time_s") / 3600).cast("int")
+    return speeding(reports, limit).groupBy("xway", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("fines"), F.countDistinct("vid").alias("vehicles")
+    )

@@ -41,7 +41,15 @@ def sorted_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     The sort range-partitions on the whole key, so the long run of vehicle 0
     is spread over several tasks by its times.
     """
-    return position_reports(spark, tables_dir).orderBy(*[F.col(c).asc_nulls_first() for c in REPORT_ORDER])
+    return sort_spread(position_reports(spark, tables_dir), REPORT_ORDER)
+
+
+def sort_spread(df: DataFrame, order: list[str]) -> DataFrame:
+    """Sort ascending by ``order`` (nulls first), with a unique row id as the
+    last key: rows equal in every column are interchangeable, and the id lets
+    the range partitioner split a large group of such copies across tasks."""
+    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    return keyed.orderBy(*[F.col(c).asc_nulls_first() for c in order], "_row").drop("_row")
 
 
 def arrival_second(us):
@@ -106,7 +114,7 @@ def sort_stationary_export(spark: SparkSession, reports: DataFrame, out_dir: str
     headed = stationary(reports).select(*[F.col(c).alias(h) for c, h in zip(REPORT_FIELDS, REPORT_HEADER)])
     first = write_csv(headed, f"{out_dir}/stationary", header=True)
     back = read_csv_folder(spark, first, HEADED_SCHEMA, header=True)
-    ordered = back.orderBy(*[F.col(h).asc_nulls_first() for h in EXPORT_ORDER])
+    ordered = sort_spread(back, EXPORT_ORDER)
     return write_csv(ordered, f"{out_dir}/sorted", header=True, single_file=True)
 
 

@@ -41,3 +41,13 @@ def sliding_speed_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_speed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic per segment and sliding two-minute window."""
     return tm.segment_speed_windows(position_reports(spark, tables_dir))
+
+
+def report_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports received more than once, with copies and first and last arrival."""
+    return tm.report_duplicates(position_reports(spark, tables_dir))
+
+
+def fines_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed fines and fined vehicles per expressway and event-time hour."""
+    return tm.fines_per_hour(position_reports(spark, tables_dir))
