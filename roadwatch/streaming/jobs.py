@@ -44,6 +44,11 @@ FEED_REPORT_SCHEMA = T.StructType(
 )
 
 
+def start_csv(df: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Append a stream's rows to a headerless CSV folder."""
+    return _start(df, "csv", out, checkpoint, available_now=available_now)
+
+
 def _start(df: DataFrame, fmt: str, out: str, checkpoint: str, mode: str = "append", available_now: bool = True):
     w = df.writeStream.format(fmt).outputMode(mode).option("path", out).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()

@@ -112,3 +112,26 @@ def test_reports_outside_the_zone_still_close_crossings(spark, scratch):
     jobs.run(jobs.start_zone_trips(spark, out, f"{scratch}/trips", f"{scratch}/chk"))
     got = [tuple(r) for r in spark.read.parquet(f"{scratch}/trips").collect()]
     assert got == [(1, 0, 120, 120, True, True, 1609 * 52, 1609 * 56)]
+
+
+def test_telematics_stream_job_outputs(spark, scratch):
+    from datetime import datetime, timezone
+
+    from roadwatch.schema import REPORT_LINES_SCHEMA
+    from roadwatch.streaming.telematics import run_telematics_stream, telematics_stream_counts
+
+    def at(s):
+        return datetime.fromtimestamp(s, tz=timezone.utc)
+
+    # Invented feed files for the test: two fines, one malformed line, one late report.
+    first = [("f1.csv", 1, at(10), "100,1,95,0,1,0,10,16090"), ("f1.csv", 2, at(10), "1,2,3"),
+             ("f1.csv", 3, at(10), "200,2,50,0,1,0,10,16090")]
+    second = [("f2.csv", 1, at(20), "130,3,50,0,1,0,10,16090"), ("f2.csv", 2, at(20), "210,4,99,0,1,0,10,16090"),
+              ("f2.csv", 3, at(20), f"{END},-1,1,0,1,0,0,0")]
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(spark, first, REPORT_LINES_SCHEMA, landing, 0)
+    run_telematics_stream(spark, landing, out)
+    land(spark, second, REPORT_LINES_SCHEMA, landing, 1)
+    run_telematics_stream(spark, landing, out)
+    counts = dict(telematics_stream_counts(spark, out).collect())
+    assert counts == {"speed_fines": 2, "accident_alerts": 0, "average_speed_fines": 0, "late": 1, "quarantine": 1}
