@@ -307,3 +307,50 @@ def fines_per_hour(reports: DataFrame, limit: int = SPEED_LIMIT_MPH) -> DataFram
     return speeding(reports, limit).groupBy("xway", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("fines"), F.countDistinct("vid").alias("vehicles")
     )
+
+
+def segment_congestion(reports: DataFrame, below_mph: float = 40.0, min_windows: int = 5,
+                       size: int = WINDOW_SECONDS, slide: int = WINDOW_SLIDE_SECONDS) -> DataFrame:
+    """Runs of at least ``min_windows`` consecutive sliding windows in which a
+    segment's mean speed is below ``below_mph``: place, first and last window
+    start, number of windows and the lowest mean speed."""
+    slow = segment_speed_windows(reports, size, slide).where(F.col("avg_spd") < below_mph)
+    runs = gap_sessions(
+        slow, ["xway", "dir", "seg"], "window_start", slide + 1,
+        [F.min("avg_spd").alias("_low"), F.count(F.lit(1)).alias("_k")],
+        [F.max("window_start").alias("last_window"), F.sum("_k").alias("windows"), F.min("_low").alias("min_avg_spd")],
+        start_col="first_window",
+    )
+    return runs.where(F.col("windows") >= min_windows).select(
+        "xway", "dir", "seg", F.col("first_window").cast("int").alias("first_window"),
+        F.col("last_window").cast("int").alias("last_window"), F.col("windows").cast("long").alias("windows"),
+        "min_avg_spd",
+    )
+
+
+def accident_clearance(reports: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per accident episode, the first later report of the vehicle with a
+    positive speed (``moving_again``, null if none) and ``clearance_s``, the
+    seconds from the episode's last alert to it.
+
+    Episode ends and the distinct moving seconds of vehicles with episodes
+    are put in one table and scanned once per vehicle in time order, so no
+    vehicle's reports are paired with its episodes; a vehicle holds at most
+    one row per second of its history plus its episodes.
+    """
+    episodes = accident_episodes(alerts)
+    cols = ["vid", *LOCATION, "first_time", "last_time"]
+    marks = episodes.select(*cols, F.col("last_time").alias("_t"), F.lit(1).alias("_kind"))
+    # Only vehicles with an episode matter; AQE sizes this semi-join at run time.
+    moving = reports.where(F.col("spd") > 0).select("vid", F.col("time_s").alias("_t")).distinct()
+    moving = moving.join(episodes.select("vid").distinct(), "vid", "left_semi")
+    moving = moving.select("vid", *[F.lit(None).cast("int").alias(c) for c in cols[1:]], "_t", F.lit(0).alias("_kind"))
+    # Moving seconds sort before an episode end at the same second, so the
+    # next moving second found is strictly later.
+    w = Window.partitionBy("vid").orderBy("_t", "_kind").rowsBetween(1, Window.unboundedFollowing)
+    both = marks.unionByName(moving)
+    nxt = both.withColumn("_next", F.min(F.when(F.col("_kind") == 0, F.col("_t"))).over(w)).where(F.col("_kind") == 1)
+    return nxt.select(
+        *cols, F.col("_next").cast("int").alias("moving_again"),
+        (F.col("_next") - F.col("last_time")).cast("int").alias("clearance_s"),
+    )

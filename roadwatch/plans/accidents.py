@@ -46,3 +46,9 @@ def stationary_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding count windows of the last four stopped reports per vehicle."""
     return tm.count_window(position_reports(spark, tables_dir))
+
+
+def accident_clearance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accident episode, when the vehicle was next seen moving."""
+    reports = position_reports(spark, tables_dir)
+    return tm.accident_clearance(reports, tm.accident_alerts(reports))

@@ -51,3 +51,8 @@ def report_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fines_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Speed fines and fined vehicles per expressway and event-time hour."""
     return tm.fines_per_hour(position_reports(spark, tables_dir))
+
+
+def segment_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments slow (mean under 40 mph) for five or more consecutive windows."""
+    return tm.segment_congestion(position_reports(spark, tables_dir))
