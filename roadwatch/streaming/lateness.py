@@ -19,6 +19,15 @@ from roadwatch.streaming.publish import is_published, publish_parquet
 
 
 def _carried_max(spark: SparkSession, progress: str, batch_id: int):
+    """Largest time of all batches before ``batch_id``.
+
+    Each batch records the running maximum, so the previous batch's record
+    is enough; all records are read only when it is missing.
+    """
+    if batch_id == 0:
+        return None
+    if is_published(spark, progress, f"batch={batch_id - 1}"):
+        return spark.read.parquet(f"{progress}/batch={batch_id - 1}").agg(F.max("max_time")).first()[0]
     try:
         prev = spark.read.parquet(progress).where(F.col("batch") < batch_id)
     except Exception as exc:
