@@ -66,24 +66,27 @@ def watermark_delay(allowed: int = LATE_SECONDS) -> int:
 
 # Stateless jobs over the raw report stream
 
-def start_speed_fines(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True):
+def start_speed_fines(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True,
+                      max_files: int | None = None):
     """Append one fine per report above the limit to a headerless CSV folder."""
-    return _start(tm.speed_fines(report_stream(spark, landing)), "csv", out, checkpoint, available_now=available_now)
+    return _start(tm.speed_fines(report_stream(spark, landing, max_files)), "csv", out, checkpoint,
+                  available_now=available_now)
 
 
-def start_stationary_reports(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True):
+def start_stationary_reports(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True,
+                             max_files: int | None = None):
     """Append every stopped report to a headerless CSV folder."""
-    return _start(tm.stationary_reports(report_stream(spark, landing)), "csv", out, checkpoint,
+    return _start(tm.stationary_reports(report_stream(spark, landing, max_files)), "csv", out, checkpoint,
                   available_now=available_now)
 
 
 # The lateness stage
 
 def start_report_lateness(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                          allowed: int = LATE_SECONDS, available_now: bool = True):
+                          allowed: int = LATE_SECONDS, available_now: bool = True, max_files: int | None = None):
     """Split landed reports into ``on_time`` and ``late`` folders under ``out_dir``,
-    in order of ``received_at``."""
-    stream = report_stream(spark, landing).withColumn("_us", micros(F.col("received_at")))
+    in order of ``received_at``. ``max_files`` caps the files per micro-batch."""
+    stream = report_stream(spark, landing, max_files).withColumn("_us", micros(F.col("received_at")))
     return start_late_split(stream, out_dir, checkpoint, ["_us"], arrival_second(F.col("_us")), "time_s",
                             allowed, keep=[*REPORT_FIELDS, "received_at"], available_now=available_now)
 
@@ -205,7 +208,8 @@ def _judged_feed(batch: DataFrame) -> DataFrame:
     return judge_lines(batch).withColumn("line", F.when(~F.col("accepted"), F.col("line")))
 
 
-def start_report_ingest(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, available_now: bool = True):
+def start_report_ingest(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, available_now: bool = True,
+                        max_files: int | None = None):
     """Judge landed feed files; publish accepted reports and rejected lines per batch
     under ``out_dir/judged`` (partitioned by ``accepted``)."""
 
@@ -214,7 +218,7 @@ def start_report_ingest(spark: SparkSession, landing: str, out_dir: str, checkpo
         publish(spark, f"{out_dir}/judged", f"batch={batch_id}",
                 lambda path: judged.write.partitionBy("accepted").parquet(path))
 
-    w = feed_stream(spark, landing).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    w = feed_stream(spark, landing, max_files).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
 
 
@@ -230,7 +234,7 @@ def ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_feed_lateness(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                        allowed: int = LATE_SECONDS, available_now: bool = True):
+                        allowed: int = LATE_SECONDS, available_now: bool = True, max_files: int | None = None):
     """Judge landed feed files, publish the quarantine, and split accepted
     reports into on-time and late in order of landing, file and line."""
     order = ["_us", "file_name", "line_no"]
@@ -248,17 +252,17 @@ def start_feed_lateness(spark: SparkSession, landing: str, out_dir: str, checkpo
         finally:
             judged.unpersist()
 
-    w = feed_stream(spark, landing).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    w = feed_stream(spark, landing, max_files).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
 
 
 # Word counts
 
 def start_word_count(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                     print_updates: bool = False, available_now: bool = True):
+                     print_updates: bool = False, available_now: bool = True, max_files: int | None = None):
     """Running word counts: after each batch, publish the changed words with
     their new totals under ``out_dir/updates/batch=<id>`` (and print them)."""
-    counts = tokens(text_stream(spark, landing)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    counts = tokens(text_stream(spark, landing, max_files)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if print_updates:

@@ -43,3 +43,21 @@ def publish(spark: SparkSession, base: str, part: str, write: Callable[[str], No
 
 def publish_parquet(df: DataFrame, base: str, part: str) -> None:
     publish(df.sparkSession, base, part, lambda path: df.write.mode("errorifexists").parquet(path))
+
+
+def move_file(spark: SparkSession, src: str, dst: str, mtime_ms: int | None = None) -> None:
+    """Rename ``src`` to ``dst`` on any Hadoop file system, optionally setting
+    its modification time (file stream sources read files in that order)."""
+    fs, p, jvm = _fs(spark, src)
+    target = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(p, target):
+        raise RuntimeError(f"could not move {src} to {dst}")
+    if mtime_ms is not None:
+        fs.setTimes(target, mtime_ms, -1)
+
+
+def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Paths of the files directly in ``folder`` ending in ``suffix``, sorted."""
+    fs, p, _ = _fs(spark, folder)
+    return sorted(str(s.getPath()) for s in fs.listStatus(p) if str(s.getPath().getName()).endswith(suffix))
