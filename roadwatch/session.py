@@ -8,11 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "roadwatch") -> SparkSession:
-    """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
+def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "roadwatch",
+                  driver_memory: str = "16g") -> SparkSession:
+    """A local session with the settings the jobs expect (UTC, AQE, no UI).
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    of the whole cluster; ``driver_memory`` only applies when this call
+    starts the JVM.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
