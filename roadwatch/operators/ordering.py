@@ -6,6 +6,10 @@ task, so the scan runs in two levels: distinct order keys are grouped into
 coarse buckets; a window over the small table of bucket maxima carries the
 maximum of all earlier buckets; a window within each bucket adds the maximum
 of earlier keys in it. The result per distinct key is joined back to the rows.
+
+``running_count`` numbers rows within a key in a global order the same way:
+per-bucket totals give each bucket's offset, a window within the bucket the
+rest.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.operators.expand import DEFAULT_CHUNK, repeat_rows
+
 
 def max_before(df: DataFrame, order: list[str], bucket: Column, value: str, out: str) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows whose ``order`` key is
@@ -20,8 +26,11 @@ def max_before(df: DataFrame, order: list[str], bucket: Column, value: str, out:
     nothing before them.
 
     ``bucket`` must be a coarsening of the order (a key's bucket never
-    decreases as the key grows) and never null. The bucket table holds one row per bucket and
-    each within-bucket window holds one row per distinct key of that bucket.
+    decreases as the key grows) and never null. Only the bucket table, one
+    row per bucket, passes through a single task; each within-bucket window
+    holds one row per distinct key of its bucket. With one-second buckets of
+    microsecond arrival times both are bounded by the time span, not by the
+    number of rows.
     """
     keys = df.groupBy(*order).agg(F.max(value).alias("_v")).withColumn("_b", bucket)
     in_bucket = Window.partitionBy("_b").orderBy(*order)
@@ -56,8 +65,6 @@ def running_count(df: DataFrame, key: list[str], order: list[str], bucket: Colum
     count is the key's rows in earlier buckets (a window over the small
     per-bucket totals) plus the rows before it in its bucket.
     """
-    from roadwatch.operators.expand import DEFAULT_CHUNK, repeat_rows
-
     runs = df.groupBy(*key, *order).agg(F.count(F.lit(1)).alias("_m")).withColumn("_b", bucket)
     totals = runs.groupBy(*key, "_b").agg(F.sum("_m").alias("_bm"))
     offsets = totals.select(
