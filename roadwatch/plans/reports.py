@@ -10,7 +10,7 @@ from roadwatch.operators import telematics as tm
 from roadwatch.operators.filters import in_zone, speeding, stationary
 from roadwatch.operators.ordering import flag_late
 from roadwatch.schema import LATE_SECONDS, REPORT_FIELDS, REPORT_HEADER, REPORT_SCHEMA, int_schema
-from roadwatch.session import run_dir
+from roadwatch.session import run_dir, shared_dir
 from roadwatch.sinks.files import read_csv_folder, write_csv, write_text
 from roadwatch.sources.tables import position_reports
 
@@ -108,13 +108,17 @@ def sort_stationary_export(spark: SparkSession, reports: DataFrame, out_dir: str
     """Write stopped reports with a header, read them back by header names,
     sort by vehicle then time and write them again as one headed CSV file.
 
-    Returns the folder of the sorted file. The sort runs in parallel; only
-    the final write is a single writer, as one output file requires.
+    Returns the folder of the sorted file. The sort runs in parallel and is
+    checkpointed to the shared checkpoint folder, which keeps its partitions
+    in order; only the final write of the one file runs in a single task.
+    Without the checkpoint the single-file write would also do all the
+    sorting in that one task.
     """
     headed = stationary(reports).select(*[F.col(c).alias(h) for c, h in zip(REPORT_FIELDS, REPORT_HEADER)])
     first = write_csv(headed, f"{out_dir}/stationary", header=True)
     back = read_csv_folder(spark, first, HEADED_SCHEMA, header=True)
-    ordered = sort_spread(back, EXPORT_ORDER)
+    shared_dir(spark)
+    ordered = sort_spread(back, EXPORT_ORDER).checkpoint(eager=True)
     return write_csv(ordered, f"{out_dir}/sorted", header=True, single_file=True)
 
 
