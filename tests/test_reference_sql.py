@@ -3,16 +3,12 @@
 import pytest
 
 from compare import duckdb_result, multiset_diff, rows, spark_rows
-from roadwatch.plans import accidents, approx, ingest, jobs, reference_sql, reference_sql_names, reports, vehicles, words, zones
-
-MODULES = [accidents, approx, ingest, jobs, reports, vehicles, words, zones]
+from roadwatch.catalog import batch_queries
+from roadwatch.plans import reference_sql, reference_sql_names
 
 
 def query(name):
-    for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
-    raise KeyError(name)
+    return batch_queries()[name]
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
