@@ -135,3 +135,29 @@ def test_telematics_stream_job_outputs(spark, scratch):
     run_telematics_stream(spark, landing, out)
     counts = dict(telematics_stream_counts(spark, out).collect())
     assert counts == {"speed_fines": 2, "accident_alerts": 0, "average_speed_fines": 0, "late": 1, "quarantine": 1}
+
+
+def test_rerun_of_a_batch_changes_nothing(spark, scratch):
+    from roadwatch.streaming.lateness import split_late_batch
+
+    rows = [report(100, 1, 50, 1), report(10, 2, 50, 2), report(120, 3, 50, 3)]
+    batch = spark.createDataFrame(rows, POSITION_REPORTS_SCHEMA).withColumn("_us", F.unix_micros("received_at"))
+    out = f"{scratch}/late"
+    keep = [c for c in batch.columns if c != "_us"]
+    for _ in range(2):  # the second call is a replay after a failure
+        split_late_batch(batch, 0, out, ["_us"], F.floor(F.col("_us") / 1_000_000), "time_s", 60, keep)
+    assert sorted(r.vid for r in spark.read.parquet(f"{out}/on_time").collect()) == [1, 3]
+    assert [r.vid for r in spark.read.parquet(f"{out}/late").collect()] == [2]
+
+
+def test_count_window_state_survives_restarts(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/late"
+    batches = [[report(30, 7, 0, 1), report(60, 7, 0, 2)], [report(90, 7, 0, 3)], [report(300, 7, 0, 4)],
+               [report(END, -1, None, 9, seg=None, pos=None)]]
+    for i, b in enumerate(batches):
+        land(spark, b, POSITION_REPORTS_SCHEMA, landing, i)
+        jobs.run(jobs.start_report_lateness(spark, landing, out, f"{scratch}/chk_late"))
+        jobs.run(jobs.start_count_window(spark, out, f"{scratch}/cw", f"{scratch}/chk_cw"))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/cw").select(
+        "vid", "time_s", "window_size", "first_time").collect())
+    assert got == [(7, 30, 1, 30), (7, 60, 2, 30), (7, 90, 3, 30), (7, 300, 4, 30)]
