@@ -1,6 +1,5 @@
 """Ingest of the feed table, strict mode, and the file outputs."""
 
-import glob
 
 import pytest
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ import glob
 import os
 import time
 
-import pytest
 from pyspark.sql import functions as F
 
 from roadwatch.schema import POSITION_REPORTS_SCHEMA, TEXT_LINES_SCHEMA
