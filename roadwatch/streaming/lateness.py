@@ -42,25 +42,26 @@ def split_late_batch(batch: DataFrame, batch_id: int, out_dir: str, order: list[
     """Write one micro-batch's on-time and late rows under ``out_dir``."""
     spark = batch.sparkSession
     progress = f"{out_dir}/progress"
+    part = f"batch={batch_id}"
+    if all(is_published(spark, f"{out_dir}/{d}", part) for d in ("on_time", "late", "progress")):
+        return
     carried = _carried_max(spark, progress, batch_id)
     flagged = flag_late(batch, order, bucket, time_col, allowed, seen_col="_seen", late_col="_late_in_batch")
     seen = F.greatest(F.col("_seen"), F.lit(carried).cast("int")) if carried is not None else F.col("_seen")
     flagged = flagged.withColumn("max_seen", seen).withColumn(
         "late", F.coalesce(F.col(time_col) < F.col("max_seen") - allowed, F.lit(False))
     )
-    part = f"batch={batch_id}"
-    if all(is_published(spark, f"{out_dir}/{d}", part) for d in ("on_time", "late", "progress")):
-        return
     flagged = flagged.persist()
     try:
         publish_parquet(flagged.where(~F.col("late")).select(*keep), f"{out_dir}/on_time", part)
         publish_parquet(flagged.where(F.col("late")).select(*keep, F.col("max_seen").cast("int").alias("max_seen")),
                         f"{out_dir}/late", part)
-        top = flagged.agg(F.max(time_col).alias("m")).first()[0]
-        known = [v for v in (top, carried) if v is not None]
-        best = max(known) if known else None
-        publish_parquet(spark.createDataFrame([(batch_id, best)], "batch_id long, max_time int"),
-                        f"{out_dir}/progress", part)
+        # The running maximum after this batch, written straight from the batch.
+        progress_row = flagged.agg(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.greatest(F.max(time_col), F.lit(carried).cast("int")).alias("max_time"),
+        )
+        publish_parquet(progress_row, f"{out_dir}/progress", part)
     finally:
         flagged.unpersist()
 
