@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.ordering import flag_late
-from roadwatch.streaming.publish import is_published, publish_parquet
+from roadwatch.streaming.publish import ensure_folder, is_published, publish_parquet
 
 
 def _carried_max(spark: SparkSession, progress: str, batch_id: int):
@@ -71,6 +71,8 @@ def start_late_split(stream: DataFrame, out_dir: str, checkpoint: str, order: li
                      available_now: bool = True):
     """Start the stream that writes ``on_time``, ``late`` and ``progress`` under ``out_dir``."""
     keep = keep or stream.columns
+    for folder in ("on_time", "late", "progress"):
+        ensure_folder(stream.sparkSession, f"{out_dir}/{folder}")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         split_late_batch(batch, batch_id, out_dir, order, bucket, time_col, allowed, keep)

@@ -20,6 +20,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if missing, so streams reading it can start before the first batch."""
+    fs, p, _ = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def is_published(spark: SparkSession, base: str, part: str) -> bool:
     fs, p, _ = _fs(spark, f"{base}/{part}")
     return fs.exists(p)

@@ -160,3 +160,11 @@ def test_count_window_state_survives_restarts(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/cw").select(
         "vid", "time_s", "window_size", "first_time").collect())
     assert got == [(7, 30, 1, 30), (7, 60, 2, 30), (7, 90, 3, 30), (7, 300, 4, 30)]
+
+
+def test_windowed_job_starts_before_any_report(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/late"
+    os.makedirs(landing)
+    jobs.run(jobs.start_report_lateness(spark, landing, out, f"{scratch}/chk_late"))
+    jobs.run(jobs.start_sliding_speed_sum(spark, out, f"{scratch}/sums", f"{scratch}/chk"))
+    assert spark.read.schema("vid int").parquet(f"{scratch}/sums").count() == 0
