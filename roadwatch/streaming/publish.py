@@ -1,14 +1,17 @@
 """Write a micro-batch's output once, and make it visible all at once.
 
-Output of batch ``n`` is written under ``<base>/_staging/<part>`` (ignored
-by readers, which skip names starting with ``_``) and then renamed to
-``<base>/<part>`` in one step. A batch replayed after a restart finds its
+Output of batch ``n`` is written under ``<base>/_staging/<part>-<attempt>``
+(ignored by readers, which skip names starting with ``_``) and then renamed
+to ``<base>/<part>`` in one step. A batch replayed after a restart finds its
 output already published and leaves it alone, so a stream reading ``<base>``
-never sees a half-written batch or the same rows twice.
+never sees a half-written batch or the same rows twice. Every attempt writes
+to a staging folder of its own, so nothing is ever deleted; a failed
+attempt's folder stays under ``_staging``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +39,8 @@ def publish(spark: SparkSession, base: str, part: str, write: Callable[[str], No
     unless that part is already published."""
     if is_published(spark, base, part):
         return
-    staging = f"{base}/_staging/{part}"
+    staging = f"{base}/_staging/{part}-{uuid.uuid4().hex}"
     fs, src, jvm = _fs(spark, staging)
-    if fs.exists(src):
-        fs.delete(src, True)
     write(staging)
     dst = jvm.org.apache.hadoop.fs.Path(f"{base}/{part}")
     fs.mkdirs(dst.getParent())
