@@ -6,7 +6,8 @@ from roadwatch.schema import REPORT_SCHEMA
 
 
 def reports_df(spark, rows):
-    """Position reports from (time_s, vid, spd, xway, lane, dir, seg, pos) tuples."""
+    """Position reports from (time_s, vid, spd, xway, lane, dir, seg, pos) tuples
+    that a test makes up."""
     df = spark.createDataFrame(rows, REPORT_SCHEMA)
     return df.withColumn("received_at", F.timestamp_seconds(F.col("time_s").cast("long") + 1))
 

@@ -7,6 +7,7 @@ Report i of a vehicle is at time 30 i, position start + or - (i mph 1609) div
 from roadwatch.operators import telematics as tm
 from rows import reports_df
 
+# Invented vehicles for the test:
 # vid, dir, mph, start, reports, fined by the fixed rule, fined by distance
 CASES = [
     (1, 0, 80, 82000, 12, True, True),    # plain offender

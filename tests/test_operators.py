@@ -11,6 +11,7 @@ from roadwatch.operators.windows import sliding_count_window
 
 
 def keyed_times(seed, n=300, keys=4, span=400, copies=(1, 1, 1, 5)):
+    """Random (key, time) rows made up for the test, some repeated."""
     rnd = random.Random(seed)
     rows = []
     for _ in range(n):

@@ -25,6 +25,7 @@ def land(spark, rows, schema, landing, index):
 
 
 def report(t, vid, spd, received, seg=10, pos=16090, xway=0, d=0):
+    """An invented position report for the test."""
     from datetime import datetime, timezone
 
     return (t, vid, spd, xway, 1, d, seg, pos, datetime.fromtimestamp(received, tz=timezone.utc))
