@@ -354,3 +354,20 @@ def accident_clearance(reports: DataFrame, alerts: DataFrame) -> DataFrame:
         *cols, F.col("_next").cast("int").alias("moving_again"),
         (F.col("_next") - F.col("last_time")).cast("int").alias("clearance_s"),
     )
+
+
+def lane_usage(reports: DataFrame) -> DataFrame:
+    """Per expressway, direction and segment: reports on the entry ramp (lane
+    0), the travel lanes (1-3) and the exit ramp (lane 4), reports with no
+    lane, and the share of reports with a known lane that are on a ramp."""
+    lane = F.col("lane")
+    counted = reports.where(F.col("seg").isNotNull()).groupBy("xway", "dir", "seg").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count(F.when(lane == 0, 1)).alias("entry_ramp"),
+        F.count(F.when(lane.between(1, 3), 1)).alias("travel"),
+        F.count(F.when(lane == 4, 1)).alias("exit_ramp"),
+        F.count(F.when(lane.isNull(), 1)).alias("no_lane"),
+    )
+    known = F.col("reports") - F.col("no_lane")
+    share = F.when(known > 0, (F.col("entry_ramp") + F.col("exit_ramp")) / known)
+    return counted.withColumn("ramp_share", share.cast("double"))

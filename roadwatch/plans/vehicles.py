@@ -56,3 +56,8 @@ def fines_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments slow (mean under 40 mph) for five or more consecutive windows."""
     return tm.segment_congestion(position_reports(spark, tables_dir))
+
+
+def lane_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports per lane class and the ramp share, per segment."""
+    return tm.lane_usage(position_reports(spark, tables_dir))
