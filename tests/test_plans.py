@@ -29,3 +29,22 @@ def test_running_counts_and_count_windows_have_no_single_partition(spark, sf001)
     for df in (words.running_word_count(spark, sf001), accidents.count_window(spark, sf001),
                accidents.accident_episodes(spark, sf001)):
         assert not single_partition_inputs(plan_lines(df))
+
+
+def scans(lines):
+    return [x for x in lines if "FileScan parquet" in x]
+
+
+def test_filters_reach_the_scan(spark, sf001):
+    from roadwatch.plans import reports as rp
+
+    zone = scans(plan_lines(rp.zone_reports(spark, sf001)))
+    assert zone and all("GreaterThanOrEqual(seg,52)" in x and "LessThanOrEqual(seg,56)" in x for x in zone)
+    stops = scans(plan_lines(accidents.stationary_by_location(spark, sf001)))
+    assert stops and all("EqualTo(spd,0)" in x for x in stops)
+
+
+def test_alerts_read_only_the_columns_they_use(spark, sf001):
+    for x in scans(plan_lines(accidents.accident_alerts_sliding(spark, sf001))):
+        schema = x.split("ReadSchema: ")[1]
+        assert "lane" not in schema and "received_at" not in schema
