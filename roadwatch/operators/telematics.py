@@ -147,7 +147,7 @@ def _zone_partials() -> list:
     ]
 
 
-def _zone_summary(start: str = "time_start") -> list:
+def _zone_summary() -> list:
     return [
         F.max("time_s").alias("time_end"),
         F.bool_or("_f").alias("in_first"),
