@@ -53,8 +53,17 @@ DISGUISE = re.compile(
     rf"|(?P<at>{_OPEN}at{_CLOSE}| at (?=[a-z0-9-]+ dot {_NAME_END}))"
     rf"|(?P<dot>{_OPEN}dot{_CLOSE}| dot (?={_NAME_END}))"
     r"|(?P<hidden>[\u00AD\u200B-\u200D\u2060\uFEFF]+)", re.IGNORECASE)
-#: A text without any of these has nothing to find.
-WORTH = re.compile(rf"[0-9@\uFF10-\uFF20]|[\[({{<]\s?at\s?[\])}}>]| dot |{_DIGIT}[ ,.-]{{1,2}}{_DIGIT}[ ,.-]", re.IGNORECASE)
+#: Characters without which nothing but words can hide an identifier.
+MARKS = re.compile(r"[0-9@\uFF10-\uFF20\[({<]")
+SPELLED = re.compile(rf"(?:{_DIGIT}[ ,.-]{{1,2}}){{6}}{_DIGIT}")
+
+
+def worth_a_look(text: str) -> bool:
+    """False for most texts that have nothing to find, by quick tests."""
+    if MARKS.search(text):
+        return True
+    lowered = text.lower()
+    return " dot " in lowered or sum(map(lowered.count, DIGITS)) > 6 and bool(SPELLED.search(lowered))
 
 
 def luhn(digits: str) -> bool:
@@ -120,7 +129,7 @@ class Rewritten:
 
 def find(text: str) -> tuple[list, list]:
     """The undisguised spans of ``text`` and those found after rewriting, which overlap no other span."""
-    if not WORTH.search(text):
+    if not worth_a_look(text):
         return [], []
     plain, added = plain_spans(text), []
     clear = Rewritten(text)
