@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import contamination, personal, quality, token_lengths
+from roadwatch.llm import contamination, licenses, lines, mixing, personal, quality, token_lengths
 from roadwatch.llm.texts import read_documents
 
 
@@ -54,3 +54,29 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.col("matches.n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
                         F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many of its lines go because a later document has them too, and a digest of the text that stays."""
+    kept = lines.dedup_lines(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "lines.*", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document and line with the text of a licence, the licence that it resembles most."""
+    return licenses.find_licenses(read_documents(spark, tables_dir).select("doc_id", "text")).select("doc_id", "match.*")
+
+
+#: Target weights of the training mixture; names that are missing weigh 1.
+MIXTURE = {"domain": {"crawl": 1, "curated": 2}, "lang": {"en": 6, "de": 2, "fr": 2, "es": 2}}
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """``docs`` with the root of the mixture's tree: the general crawl, ``src0``, and all curated sources."""
+    return docs.withColumn("domain", F.when(F.col("source") == "src0", "crawl").otherwise("curated"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents drawn for a mixture with target weights by domain, language and source, one row for each use."""
+    docs = with_domain(read_documents(spark, tables_dir).select("doc_id", "text", "lang", "source"))
+    return mixing.mix(docs, ["domain", "lang", "source"], MIXTURE).drop("text")
