@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.texts import ascii_lower, free_name
+from roadwatch.llm.texts import free_name
 
 MIN_DICE = 0.8
 
@@ -78,16 +78,40 @@ def templates() -> list[tuple[str, str]]:
     return found
 
 
-def word_bigrams(text: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words; words are runs of letters and digits, A-Z as a-z."""
-    words = F.split(F.trim(F.regexp_replace(ascii_lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    return F.array_distinct(F.array_compact(pairs))
+def words_of(text: Column) -> Column:
+    """The words of a text: runs of letters a to z in lower case, digits, and characters beyond ASCII."""
+    return F.array_remove(F.split(F.lower(text), r"[\x00-/:-`{-\x7F]+"), "")
+
+
+def pairs_of(words: Column, pair) -> Column:
+    """``pair(a, b)`` for all neighbouring words, each result once."""
+    after = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+    return F.array_distinct(F.array_compact(F.zip_with(words, after, lambda a, b: F.when(b.isNotNull(), pair(a, b)))))
+
+
+def bigrams_of(words: Column) -> Column:
+    """Hashes of the distinct pairs of neighbouring words."""
+    return pairs_of(words, F.xxhash64)
+
+
+def telling_bigrams(known: DataFrame, min_dice: float) -> list[int]:
+    """Hashes of which every text that is like one of the templates has at least one.
+
+    Such a text has at least ``min_dice / (2 - min_dice)`` of a template's
+    bigrams, so it can't lack all of a larger rest; the longest ones are
+    taken, as they are rare in other texts.
+    """
+    by_length = F.array_sort(pairs_of(words_of(F.col("text")), lambda a, b: F.struct(
+        (-F.length(a) - F.length(b)).alias("length"), F.xxhash64(a, b).alias("pair"))))
+    pairs = known.select(by_length.alias("pairs"))
+    rest = F.size("pairs") - F.ceil(F.size("pairs") * (min_dice / (2 - min_dice)) - 1e-9)
+    telling = pairs.select(F.explode(F.slice("pairs", F.lit(1), (rest + 1).cast("int"))["pair"]).alias("pair"))
+    return [r.pair for r in telling.distinct().collect()]
 
 
 def by_size(known: DataFrame, min_dice: float) -> DataFrame:
     """For each number of bigrams ``n`` of a passage, the ``templates`` whose own number is near enough."""
-    known = known.select("license", word_bigrams(F.col("text")).alias("bigrams")).filter(F.size("bigrams") > 1)
+    known = known.select("license", bigrams_of(words_of(F.col("text"))).alias("bigrams")).filter(F.size("bigrams") > 1)
     least, n = min_dice / (2 - min_dice), F.size("bigrams")
     sizes = F.sequence(F.ceil(n * least - 1e-9).cast("int"), F.floor(n / least + 1e-9).cast("int"))
     return known.withColumn("n", F.explode(sizes)).groupBy("n").agg(F.collect_list(F.struct("license", "bigrams")).alias("templates"))
@@ -99,26 +123,31 @@ def find_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None, m
 
     Its ``line`` counts from 0 and is null for the whole of a text of several
     lines; ``license`` and ``dice`` are those of the most similar template,
-    by name among equals; ``passage`` is the text found. Templates with fewer
-    than two distinct bigrams match nothing, nor do null and empty texts.
+    by name among equals. Templates with fewer than two distinct bigrams
+    match nothing, nor do null and empty texts.
     Repeated rows are found once each. ``known``: pairs of licence and text
     in place of the built-in ones. A column already named ``into`` is replaced.
     """
     rows = docs.sparkSession.createDataFrame(templates() if known is None else known, "license string, text string")
-    whole = F.when(F.instr("text", "\n") > 0, F.array(F.struct(F.lit(None).cast("int").alias("line"), F.col("text").alias("passage"))))
-    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("passage")))
-    passages = F.concat(lines, F.coalesce(whole, F.array().cast("array<struct<line:int,passage:string>>")))
-    found, bigrams, n = (free_name(docs, name) for name in ("found", "bigrams", "n_bigrams"))
     others = [c for c in docs.columns if c not in ("text", into)]
-    parts = (docs.select(*others, F.explode(passages).alias(found))
-             .withColumn(bigrams, word_bigrams(F.col(found)["passage"])).withColumn(n, F.size(bigrams)))
+    lines, found, bigrams = (free_name(docs, name) for name in ("lines", "found", "bigrams"))
     # The templates come from a list in the driver, so they fit everywhere.
-    fitting = by_size(rows, min_dice).select(F.col("n").alias(f"{n}_"), F.col("templates").alias(f"{found}_"))
-    parts = parts.join(F.broadcast(fitting), F.col(n) == F.col(f"{n}_"))
+    fitting = by_size(rows, min_dice).select(F.col("n").alias(f"{found}_n"), F.col("templates").alias(f"{found}_t"))
+    largest = fitting.agg(F.max(f"{found}_n")).first()[0] or 0
+    # explode_outer(array(x)) has x computed once; otherwise each later use of the column, or a filter
+    # that explode implies, would compute it again.
+    split = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), words_of(x).alias("words")))
+    texts = docs.select(*others, F.explode_outer(F.array(split)).alias(lines))
+    whole = F.struct(F.lit(None).cast("int").alias("line"), F.flatten(F.col(lines)["words"]).alias("words"))
+    # Every distinct word but one ends a bigram of its own, so a text with many words is too large for any template.
+    small = (F.size(lines) > 1) & (F.size(F.array_distinct(whole["words"])) <= largest + 1)
+    parts = texts.select(*others, F.explode_outer(F.when(small, F.array_append(lines, whole)).otherwise(F.col(lines))).alias(found))
+    parts = parts.select(*others, F.col(found)["line"].alias(found), F.explode_outer(F.array(bigrams_of(F.col(found)["words"]))).alias(bigrams))
+    telling = F.array(*map(F.lit, telling_bigrams(rows, min_dice))).cast("array<bigint>")
+    parts = parts.filter(F.arrays_overlap(bigrams, telling)).join(F.broadcast(fitting), F.size(bigrams) == F.col(f"{found}_n"))
     common = lambda t: F.size(F.array_intersect(F.col(bigrams), t["bigrams"]))
-    scores = F.transform(f"{found}_", lambda t: F.struct((-2 * common(t) / (F.col(n) + F.size(t["bigrams"]))).alias("score"), t["license"].alias("license")))
-    best = parts.withColumn(f"{found}_", F.array_min(scores))
-    score = F.col(f"{found}_")["score"]
-    match = F.struct(F.col(found)["line"].alias("line"), F.col(f"{found}_")["license"].alias("license"), (-score).alias("dice"),
-                     F.col(found)["passage"].alias("passage"))
-    return best.filter(score <= -min_dice).select(*others, match.alias(into))
+    dice = lambda t: 2 * common(t) / (F.col(f"{found}_n") + F.size(t["bigrams"]))
+    best = F.array_min(F.transform(f"{found}_t", lambda t: F.struct((-dice(t)).alias("score"), t["license"].alias("license"))))
+    alike = parts.select(*others, found, F.explode_outer(F.array(best)).alias(f"{found}_b")).filter(F.col(f"{found}_b")["score"] <= -min_dice)
+    b = F.col(f"{found}_b")
+    return alike.select(*others, F.struct(F.col(found).alias("line"), b["license"].alias("license"), (-b["score"]).alias("dice")).alias(into))
