@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import contamination, licenses, lines, mixing, personal, quality, token_lengths
+from roadwatch.llm import contamination, licenses, lines, mixing, near_duplicates, personal, quality, token_lengths
 from roadwatch.llm.texts import read_documents
 
 
@@ -80,3 +80,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents drawn for a mixture with target weights by domain, language and source, one row for each use."""
     docs = with_domain(read_documents(spark, tables_dir).select("doc_id", "text", "lang", "source"))
     return mixing.mix(docs, ["domain", "lang", "source"], MIXTURE).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the smallest id in its group of similar documents."""
+    return near_duplicates.group_similar(read_documents(spark, tables_dir))
