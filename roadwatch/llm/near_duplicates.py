@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from roadwatch.llm.components import components
-from roadwatch.llm.texts import each_text, free_name, written
+from roadwatch.llm.texts import free_name, written
 
 WORDS = 5
 PERCENT = 80
@@ -31,6 +31,8 @@ SPARE = 0.3
 SKETCH_WORDS = 32
 #: Shingles in more than this share of texts are left out of the blocks. There are at most so many of them: a text's shingles / share.
 FREQUENT = 0.001
+#: Size of the filter for values that only one text has. If a corpus fills it, more rows are shuffled; results stay the same.
+FILTER_BITS = 26
 
 _UPPER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -51,8 +53,9 @@ def shingles(text: str) -> np.ndarray:
     runs = max(1, len(words) - WORDS + 1)
     total = np.full(runs, min(len(words), WORDS), np.uint64)
     for i in range(min(len(words), WORDS)):
-        total = mixed(total, i) + hashes[i:i + runs]
-    return np.unique(mixed(total, WORDS))
+        total = total * np.uint64(0x94D049BB133111EB) + hashes[i:i + runs]
+    total = np.sort(mixed(total, WORDS))
+    return total[np.r_[True, total[1:] != total[:-1]]]
 
 
 @cache
@@ -65,13 +68,12 @@ def bands(largest: int) -> tuple[list[int], list[int]]:
 
 
 def block_values(hashes: np.ndarray, band: int, blocks: int) -> np.ndarray:
-    """One value for each block that isn't empty."""
-    block = mixed(hashes, 101) % np.uint64(blocks)
-    order = np.argsort(block)
-    block = block[order]
-    starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]]) if len(block) else np.empty(0, np.int64)
-    together = np.bitwise_xor.reduceat(mixed(hashes[order], 102), starts) if len(block) else np.empty(0, np.uint64)
-    return mixed(together ^ mixed(block[starts], 1000 + band), 103)
+    """One value for each block that isn't empty. A block is a range of the hashes, which are in order."""
+    if not len(hashes):
+        return hashes
+    block = (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+    starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+    return mixed(np.bitwise_xor.reduceat(hashes * np.uint64(0xD6E8FEB86659FD93), starts) ^ mixed(block[starts], 1000 + band), 103)
 
 
 def meeting_values(text: str, frequent: np.ndarray) -> np.ndarray:
@@ -84,7 +86,7 @@ def meeting_values(text: str, frequent: np.ndarray) -> np.ndarray:
     every = shingles(text)
     if not len(every):
         return every
-    rare = every[~np.isin(every, frequent)] if len(frequent) else every
+    rare = every[frequent[np.searchsorted(frequent[:-1], every)] != every] if len(frequent) else every
     first, differences = bands(2 * len(every) + 2)
     found = []
     for band, (size, difference) in enumerate(zip(first, differences)):
@@ -98,41 +100,55 @@ def meeting_values(text: str, frequent: np.ndarray) -> np.ndarray:
             values = block_values(every, band + 500, blocks)
             found.append(values)
             if len(values) <= difference:
-                full = np.unique(mixed(every, 101) % np.uint64(blocks))
+                full = (every >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
                 empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), full)
                 found.append(mixed(empty, 2000 + band))
     return np.concatenate(found)
 
 
-def summary(text: str) -> tuple[int, int, list[int]]:
-    """The size of the set, a hash of it, and its parity sketch."""
-    hashes = shingles(text)
-    place = mixed(hashes, 104) % np.uint64(64 * SKETCH_WORDS)
-    odd = np.bincount(place.astype(np.int64), minlength=64 * SKETCH_WORDS) % 2
-    sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return len(hashes), int(np.bitwise_xor.reduce(mixed(hashes, 105)).view(np.int64)) if len(hashes) else 0, sketch.tolist()
+def summaries(texts: pa.Array) -> pa.Array:
+    """For each text the size of its set, a hash of it, and its parity sketch.
 
-
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles that are in more than the share ``FREQUENT`` of the texts, or nearly so, in order.
-
-    Each batch of texts reports those that pass the share within it; their
-    sums are compared with the number of all texts.
+    With the first text of a batch come the shingles that more than the share
+    ``FREQUENT`` of the batch's texts have, with their number.
     """
-    def count(batches):
-        for batch in batches:
-            texts = [t for t in batch.column(0).to_pylist() if t]
-            if texts:
-                values, n = np.unique(np.concatenate([shingles(t) for t in texts]), return_counts=True)
-                often = n > max(1, FREQUENT * len(texts))
-                yield pa.record_batch([pa.array(values[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"])
-
-    total = docs.count()
-    found = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = found.filter(F.col("n") > FREQUENT * total).filter("n > 2").select("shingle").toPandas()
+    sets = [shingles(t) for t in texts.to_pylist()]
+    values, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
+    often = counts > max(1, FREQUENT * len(sets))
+    rows = []
+    for hashes in sets:
+        sketch = np.bincount((hashes >> np.uint64(5)).astype(np.int64) & (64 * SKETCH_WORDS - 1), minlength=64 * SKETCH_WORDS)
+        value = int(np.bitwise_xor.reduce(mixed(hashes, 105)).view(np.int64)) if len(hashes) else 0
+        rows.append((len(hashes), value, np.packbits(sketch.astype(np.uint8) & 1).view(np.int64).tolist(), None))
+    if rows:
+        rows[0] = (*rows[0][:3], list(zip(values[often].view(np.int64).tolist(), counts[often].tolist())))
+    return pa.array(rows, type=pa.struct([
+        ("n", pa.int64()), ("value", pa.int64()), ("sketch", pa.list_(pa.int64())),
+        ("often", pa.list_(pa.struct([("shingle", pa.int64()), ("n", pa.int64())])))]))
+
+
+SUMMARY = "n long, value long, sketch array<long>, often array<struct<shingle:long,n:long>>"
+
+
+def frequent_shingles(sets: DataFrame) -> np.ndarray:
+    """Shingles that are in more than the share ``FREQUENT`` of all texts, or nearly so, in order."""
+    total = sets.count()
+    found = sets.select(F.explode("often").alias("s")).groupBy("s.shingle").agg(F.sum("s.n").alias("n"))
+    rows = found.filter((F.col("n") > FREQUENT * total) & (F.col("n") > 2)).select("shingle").toPandas()
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def shared_bits(meet: DataFrame) -> np.ndarray:
+    """A bit for each value that several texts have, by its last ``FILTER_BITS`` bits: a filter of fixed size."""
+    shared = meet.groupBy("value").count().filter("count > 1")
+    place = F.col("value").bitwiseAND((1 << FILTER_BITS) - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    words = shared.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return bits
+
+
 def similar(a: Column, b: Column) -> Column:
     """Whether two texts are similar: their shingles compared one by one."""
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -170,19 +186,27 @@ def group_similar(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")).dropna(subset="id")
-    frequent = spark.sparkContext.broadcast(frequent_shingles(docs))
-    about = each_text(summary, "n long, value long, sketch array<long>")(F.col("text")).alias("about")
+    summaries.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    about = F.arrow_udf(summaries, SUMMARY).asNondeterministic()("text").alias("about")
     sets = written(docs.select("id", about).select("id", "about.*"), "sets")
+    frequent = spark.sparkContext.broadcast(frequent_shingles(sets))
     classes = sets.filter("n > 0").groupBy("n", "value").agg(F.min("id").alias("class"))
     members = written(sets.select("id", "n", "value").join(classes, ["n", "value"]).select("id", "class"), "classes")
 
-    def values(texts: pa.Array) -> pa.Array:
-        return pa.array([meeting_values(t, frequent.value).view(np.int64) for t in texts.to_pylist()], type=pa.list_(pa.int64()))
+    def meetings(shared=None) -> DataFrame:
+        def values(texts: pa.Array) -> pa.Array:
+            found = [meeting_values(t, frequent.value).view(np.int64) for t in texts.to_pylist()]
+            if shared is not None:
+                place = [v & ((1 << FILTER_BITS) - 1) for v in found]
+                found = [v[(shared.value[p >> 6] >> (p & 63) & 1).astype(bool)] for v, p in zip(found, place)]
+            return pa.array(found, type=pa.list_(pa.int64()))
+
+        values.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+        meet = F.arrow_udf(values, "array<long>").asNondeterministic()("text")
+        return docs.select("id", F.explode_outer(meet).alias("value")).dropna()
 
-    values.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    meet = docs.select("id", F.explode_outer(F.arrow_udf(values, "array<long>").asNondeterministic()("text")).alias("value")).dropna()
-    shared = meet.groupBy("value").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last").select("value")
-    met = meet.join(shared, "value").join(members, "id").select("value", F.col("class").alias("id")).distinct()
+    meet = meetings(spark.sparkContext.broadcast(shared_bits(meetings().select("value"))))
+    met = meet.join(members, "id").select("value", F.col("class").alias("id")).distinct()
     met = written(met, "meetings")
 
     first = met.groupBy("value").agg(F.min("id").alias("b"))
