@@ -159,7 +159,6 @@ def similar(a: Column, b: Column) -> Column:
             out.append(100 * common >= PERCENT * (len(x) + len(y) - common))
         return pa.array(out, type=pa.bool_())
 
-    compare.__annotations__ = {"left": pa.Array, "right": pa.Array, "return": pa.Array}
     return F.arrow_udf(compare, "boolean").asNondeterministic()(a, b)
 
 
@@ -186,7 +185,6 @@ def group_similar(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")).dropna(subset="id")
-    summaries.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     about = F.arrow_udf(summaries, SUMMARY).asNondeterministic()("text").alias("about")
     sets = written(docs.select("id", about).select("id", "about.*"), "sets")
     frequent = spark.sparkContext.broadcast(frequent_shingles(sets))
@@ -201,7 +199,6 @@ def group_similar(docs: DataFrame) -> DataFrame:
                 found = [v[(shared.value[p >> 6] >> (p & 63) & 1).astype(bool)] for v, p in zip(found, place)]
             return pa.array(found, type=pa.list_(pa.int64()))
 
-        values.__annotations__ = {"texts": pa.Array, "return": pa.Array}
         meet = F.arrow_udf(values, "array<long>").asNondeterministic()("text")
         return docs.select("id", F.explode_outer(meet).alias("value")).dropna()
 

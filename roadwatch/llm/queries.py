@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import contamination, licenses, lines, mixing, near_duplicates, personal, quality, token_lengths
+from roadwatch.llm import contamination, language_model, licenses, lines, mixing, near_duplicates, passages, personal, quality, token_lengths
 from roadwatch.llm.texts import read_documents
 
 
@@ -85,3 +85,14 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the smallest id in its group of similar documents."""
     return near_duplicates.group_similar(read_documents(spark, tables_dir))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the log10 probability of its text by single words and by the mixed n-gram model."""
+    scored = language_model.score_texts(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return scored.select("doc_id", "score.*").withColumnsRenamed({"base": "base_score", "model": "score"})
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passages that documents share with others, nearly word for word, and with which document."""
+    return passages.find_passages(read_documents(spark, tables_dir).select("doc_id", "text"))

@@ -32,7 +32,6 @@ def each_text(function: Callable[[str], tuple], schema: str) -> Callable[[Column
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([function(text or "") for text in texts.to_pylist()], type=kind)
 
-    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()
 
 

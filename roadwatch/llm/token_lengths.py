@@ -29,7 +29,6 @@ def token_count(ranks: bytes):
         encode = encoding(ranks).encode_ordinary
         return pa.array([len(encode(text)) if text else 0 for text in texts.to_pylist()], type=pa.int64())
 
-    count.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(count, "long")
 
 
