@@ -145,14 +145,14 @@ def score_texts(docs: DataFrame, into: str = "score") -> DataFrame:
     n_train, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     def table(what: str, size: int) -> np.ndarray:
-        found = counts.filter(F.col("what") == what).select("key", "n").toPandas()
+        found = counts.filter(F.col("what") == what).select("key", "n").toArrow()
         out = np.zeros(size, np.int64)
-        out[found["key"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+        out[found["key"].to_numpy()] = found["n"].to_numpy()
         return out
 
     of_byte = table("byte", 256) + 1
     within = np.log10(of_byte / np.bincount(KIND, of_byte, KINDS)[KIND])
-    head = words.orderBy(F.desc("n"), "key").limit(HEAD_WORDS).toPandas().astype(np.int64).sort_values("key")
+    head = words.orderBy(F.desc("n"), "key").limit(HEAD_WORDS).toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast((chances(table("cell", CELLS), table("apart", CELLS)), within, head["key"].to_numpy(), head["n"].to_numpy()))
     total = math.log10(n_train + n_words + 1)
 

@@ -134,8 +134,8 @@ def frequent_shingles(sets: DataFrame) -> np.ndarray:
     """Shingles that are in more than the share ``FREQUENT`` of all texts, or nearly so, in order."""
     total = sets.count()
     found = sets.select(F.explode("often").alias("s")).groupBy("s.shingle").agg(F.sum("s.n").alias("n"))
-    rows = found.filter((F.col("n") > FREQUENT * total) & (F.col("n") > 2)).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+    rows = found.filter((F.col("n") > FREQUENT * total) & (F.col("n") > 2)).select("shingle").toArrow()
+    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
 
 
 def shared_bits(meet: DataFrame) -> np.ndarray:
@@ -143,9 +143,9 @@ def shared_bits(meet: DataFrame) -> np.ndarray:
     shared = meet.groupBy("value").count().filter("count > 1")
     place = F.col("value").bitwiseAND((1 << FILTER_BITS) - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
-    words = shared.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    words = shared.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bits
 
 
