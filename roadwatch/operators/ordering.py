@@ -53,7 +53,7 @@ def flag_late(df: DataFrame, order: list[str], bucket: Column, time_col: str, al
     ``late_col``: the row's time is more than ``allowed`` below it."""
     out = max_before(df, order, bucket, time_col, seen_col)
     return out.withColumn(
-        late_col, F.coalesce(F.col(time_col) < F.col(seen_col) - F.lit(allowed), F.lit(False))
+        late_col, F.coalesce(F.col(time_col) < F.col(seen_col).cast("long") - F.lit(allowed), F.lit(False))
     )
 
 

@@ -25,7 +25,7 @@ def gap_sessions(df: DataFrame, keys: list[str], time_col: str, gap: int,
     w = Window.partitionBy(*keys).orderBy(time_col)
     prev = F.lag(time_col).over(w)
     starts = per_time.withColumn(
-        "_start", F.when(prev.isNull() | (F.col(time_col) - prev >= gap), F.col(time_col))
+        "_start", F.when(prev.isNull() | (F.col(time_col).cast("long") - prev >= gap), F.col(time_col))
     )
     sessions = starts.withColumn(
         start_col, F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))

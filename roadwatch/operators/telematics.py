@@ -7,7 +7,7 @@ arguments with the defaults of ``roadwatch.schema``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.formatting import joined_fields
@@ -82,6 +82,14 @@ def stationary_by_location(reports: DataFrame) -> DataFrame:
     )
 
 
+def span(start: str, end: str) -> Column:
+    """``end`` minus ``start`` in 64 bits, as any two 32-bit values may be compared.
+
+    Where a result column is an ``int``, a difference beyond it is null.
+    """
+    return F.col(end).cast("long") - F.col(start).cast("long")
+
+
 def count_window(reports: DataFrame, size: int = ACCIDENT_REPORTS) -> DataFrame:
     """Per stopped report: vid, time_s, window_size and first_time of the
     sliding count window of the last ``size`` stopped reports of its vehicle."""
@@ -96,7 +104,7 @@ def accident_alerts(reports: DataFrame, reports_needed: int = ACCIDENT_REPORTS,
     windows = sliding_count_window(stops, ["vid", *LOCATION], "time_s", reports_needed,
                                    first_col="time_start")
     alerts = windows.where(
-        (F.col("window_size") == reports_needed) & (F.col("time_s") - F.col("time_start") < within)
+        (F.col("window_size") == reports_needed) & (span("time_start", "time_s") < within)
     )
     return alerts.select(F.col("time_start"), F.col("time_s").alias("time_end"), "vid", "xway", "seg", "dir", "pos")
 
@@ -159,7 +167,7 @@ def _zone_summary() -> list:
 
 def _crossing_columns(df: DataFrame) -> DataFrame:
     return df.select(
-        "vid", "time_start", "time_end", (F.col("time_end") - F.col("time_start")).cast("int").alias("elapsed"),
+        "vid", "time_start", "time_end", span("time_start", "time_end").try_cast("int").alias("elapsed"),
         "in_first", "in_last", "min_pos", "max_pos",
     )
 
@@ -207,7 +215,7 @@ def _measured_zone(reports: DataFrame) -> DataFrame:
     return zone.groupBy("vid").agg(
         F.min("time_s").alias("time_start"),
         F.max("time_s").alias("time_end"),
-        (F.max("pos") - F.min("pos")).alias("distance"),
+        (F.max("pos").cast("long") - F.min("pos").cast("long")).alias("distance"),
         F.bool_or(F.col("seg") == ZONE_FIRST_SEGMENT).alias("in_first"),
         F.bool_or(F.col("seg") == ZONE_LAST_SEGMENT).alias("in_last"),
     ).where(F.col("in_first") & F.col("in_last"))
@@ -218,16 +226,16 @@ def average_speed_fines_measured(reports: DataFrame, limit_mph: int = ZONE_LIMIT
     compared exactly in 64-bit integers."""
     z = _measured_zone(reports)
     lhs = F.col("distance").cast("long") * 3600
-    rhs = F.lit(limit_mph * METRES_PER_MILE).cast("long") * (F.col("time_end") - F.col("time_start")).cast("long")
+    rhs = F.lit(limit_mph * METRES_PER_MILE).cast("long") * span("time_start", "time_end")
     return z.where(lhs > rhs).select("vid", "time_start", "time_end")
 
 
 def zone_average_speed(reports: DataFrame) -> DataFrame:
     """Measured average speed in mph across the zone per vehicle seen at both ends."""
     z = _measured_zone(reports).where(F.col("time_end") > F.col("time_start"))
-    elapsed = (F.col("time_end") - F.col("time_start")).cast("double")
+    elapsed = span("time_start", "time_end").cast("double")
     mph = F.col("distance").cast("double") * 3600.0 / (F.lit(float(METRES_PER_MILE)) * elapsed)
-    return z.select("vid", "time_start", "time_end", F.col("distance").cast("int").alias("distance"),
+    return z.select("vid", "time_start", "time_end", F.col("distance").try_cast("int").alias("distance"),
                     mph.alias("avg_mph"))
 
 
@@ -256,7 +264,7 @@ def vehicle_trips(reports: DataFrame, gap: int = TRIP_GAP_SECONDS) -> DataFrame:
         F.max("time_s").alias("time_end"),
         F.sum("_n").alias("reports"),
         F.min("_smin").alias("min_seg"), F.max("_smax").alias("max_seg"),
-        (F.max("_pmax") - F.min("_pmin")).cast("int").alias("distance"),
+        (F.max("_pmax").cast("long") - F.min("_pmin").cast("long")).try_cast("int").alias("distance"),
     ]
     trips = gap_sessions(reports, ["vid"], "time_s", gap, partial, merge)
     return trips.select("vid", "time_start", "time_end", F.col("reports").cast("long").alias("reports"),
@@ -268,8 +276,8 @@ def missing_report_gaps(reports: DataFrame, interval: int = REPORT_INTERVAL_SECO
     times = reports.select("vid", "time_s").distinct()
     prev = F.lag("time_s").over(Window.partitionBy("vid").orderBy("time_s"))
     gaps = times.select("vid", prev.alias("prev_time"), F.col("time_s").alias("next_time"))
-    gaps = gaps.withColumn("gap", (F.col("next_time") - F.col("prev_time")).cast("int"))
-    return gaps.where(F.col("gap") > interval)
+    gap = span("prev_time", "next_time")
+    return gaps.where(gap > interval).withColumn("gap", gap.try_cast("int"))
 
 
 def sliding_speed_sum(reports: DataFrame, size: int = WINDOW_SECONDS, slide: int = WINDOW_SLIDE_SECONDS) -> DataFrame:
@@ -345,14 +353,15 @@ def accident_clearance(reports: DataFrame, alerts: DataFrame) -> DataFrame:
     moving = reports.where(F.col("spd") > 0).select("vid", F.col("time_s").alias("_t")).distinct()
     moving = moving.join(episodes.select("vid").distinct(), "vid", "left_semi")
     moving = moving.select("vid", *[F.lit(None).cast("int").alias(c) for c in cols[1:]], "_t", F.lit(0).alias("_kind"))
-    # Moving seconds sort before an episode end at the same second, so the
+    # From the latest second back, so that each row extends the frame of the one
+    # before. An episode end sorts before moving seconds equal to it, so the
     # next moving second found is strictly later.
-    w = Window.partitionBy("vid").orderBy("_t", "_kind").rowsBetween(1, Window.unboundedFollowing)
+    w = Window.partitionBy("vid").orderBy(F.desc("_t"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, -1)
     both = marks.unionByName(moving)
     nxt = both.withColumn("_next", F.min(F.when(F.col("_kind") == 0, F.col("_t"))).over(w)).where(F.col("_kind") == 1)
     return nxt.select(
         *cols, F.col("_next").cast("int").alias("moving_again"),
-        (F.col("_next") - F.col("last_time")).cast("int").alias("clearance_s"),
+        span("last_time", "_next").try_cast("int").alias("clearance_s"),
     )
 
 

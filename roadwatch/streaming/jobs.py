@@ -30,7 +30,7 @@ from roadwatch.schema import (
 )
 from roadwatch.streaming.count_window import stream_count_windows
 from roadwatch.streaming.lateness import split_late_batch, start_late_split
-from roadwatch.streaming.publish import publish
+from roadwatch.streaming.publish import ensure_folder, publish
 from roadwatch.streaming.sources import (
     feed_stream, kept_above_watermark, report_seconds, report_stream, stream_time, text_stream,
 )
@@ -144,7 +144,7 @@ def count_window_alerts(reports: DataFrame, delay: int, reports_needed: int = AC
     stops = _stopped_located(_timed(reports, delay)).select("vid", *LOCATION, "time_s", "event_time")
     types = {c: T.IntegerType() for c in ["vid", *LOCATION]}
     windows = stream_count_windows(stops, ["vid", *LOCATION], reports_needed, types, forget_after=within)
-    alerts = windows.where((F.col("window_size") == reports_needed) & (F.col("time_s") - F.col("first_time") < within))
+    alerts = windows.where((F.col("window_size") == reports_needed) & (F.col("time_s").cast("long") - F.col("first_time") < within))
     return alerts.select(F.col("first_time").alias("time_start"), F.col("time_s").alias("time_end"),
                          "vid", "xway", "seg", "dir", "pos")
 
@@ -172,13 +172,14 @@ def start_count_window(spark: SparkSession, lateness_dir: str, out: str, checkpo
 def zone_sessions(reports: DataFrame, delay: int, gap: int = TRIP_GAP_SECONDS) -> DataFrame:
     r = _timed(reports, delay)
     zone = r.where(kept_above_watermark(F.col("seg").between(ZONE_FIRST_SEGMENT, ZONE_LAST_SEGMENT), F.col("event_time")))
-    agg = zone.groupBy("vid", F.session_window("event_time", f"{gap} seconds").alias("s")).agg(
+    # A session window joins rows exactly its gap apart, but crossings split there; times are whole seconds.
+    agg = zone.groupBy("vid", F.session_window("event_time", f"{gap - 1} seconds").alias("s")).agg(
         F.min("time_s").alias("time_start"), F.max("time_s").alias("time_end"),
         F.bool_or(F.col("seg") == ZONE_FIRST_SEGMENT).alias("in_first"),
         F.bool_or(F.col("seg") == ZONE_LAST_SEGMENT).alias("in_last"),
         F.min("pos").alias("min_pos"), F.max("pos").alias("max_pos"),
     )
-    return agg.select("vid", "time_start", "time_end", (F.col("time_end") - F.col("time_start")).cast("int").alias("elapsed"),
+    return agg.select("vid", "time_start", "time_end", (F.col("time_end").cast("long") - F.col("time_start")).try_cast("int").alias("elapsed"),
                       "in_first", "in_last", "min_pos", "max_pos")
 
 
@@ -252,6 +253,8 @@ def start_feed_lateness(spark: SparkSession, landing: str, out_dir: str, checkpo
         finally:
             judged.unpersist()
 
+    for folder in ("on_time", "late", "progress", "quarantine"):
+        ensure_folder(spark, f"{out_dir}/{folder}")
     w = feed_stream(spark, landing, max_files).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
 
@@ -259,14 +262,14 @@ def start_feed_lateness(spark: SparkSession, landing: str, out_dir: str, checkpo
 # Word counts
 
 def start_word_count(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                     print_updates: bool = False, available_now: bool = True, max_files: int | None = None):
+                     print_updates: bool = False, print_rows: int = 20, available_now: bool = True, max_files: int | None = None):
     """Running word counts: after each batch, publish the changed words with
-    their new totals under ``out_dir/updates/batch=<id>`` (and print them)."""
+    their new totals under ``out_dir/updates/batch=<id>`` (and print up to ``print_rows``)."""
     counts = tokens(text_stream(spark, landing, max_files)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if print_updates:
-            batch.show(20, truncate=False)
+            batch.show(print_rows, truncate=False)
         publish(spark, f"{out_dir}/updates", f"batch={batch_id}", lambda path: batch.write.parquet(path))
 
     w = counts.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -291,7 +294,7 @@ def run(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def start_console(df: DataFrame, mode: str = "update", available_now: bool = True):
-    """Print each micro-batch's rows to standard output."""
-    w = df.writeStream.format("console").outputMode(mode).option("truncate", "false")
+def start_console(df: DataFrame, mode: str = "update", available_now: bool = True, rows: int = 20):
+    """Print up to ``rows`` rows of each micro-batch to standard output."""
+    w = df.writeStream.format("console").outputMode(mode).option("truncate", "false").option("numRows", rows)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()

@@ -49,7 +49,7 @@ def split_late_batch(batch: DataFrame, batch_id: int, out_dir: str, order: list[
     flagged = flag_late(batch, order, bucket, time_col, allowed, seen_col="_seen", late_col="_late_in_batch")
     seen = F.greatest(F.col("_seen"), F.lit(carried).cast("int")) if carried is not None else F.col("_seen")
     flagged = flagged.withColumn("max_seen", seen).withColumn(
-        "late", F.coalesce(F.col(time_col) < F.col("max_seen") - allowed, F.lit(False))
+        "late", F.coalesce(F.col(time_col) < F.col("max_seen").cast("long") - allowed, F.lit(False))
     )
     flagged = flagged.persist()
     try:

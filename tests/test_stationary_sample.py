@@ -1,4 +1,4 @@
-"""The stopped-vehicle sample: 120 reports of seven vehicles, 30 s apart.
+"""Stopped vehicles: 22 made-up reports of four vehicles, 30 s apart.
 
 Each tuple is (vid, first time, reports, xway, lane, dir, seg, pos); expanding
 them gives every report with speed 0.
@@ -12,13 +12,10 @@ from roadwatch.operators import telematics as tm
 from rows import reports_df
 
 STOPS = [
-    (0, 420, 21, 0, 1, 1, 55, 88952),
-    (2, 900, 18, 1, 3, 0, 45, 73530),
-    (15, 840, 20, 2, 3, 0, 21, 34609),
-    (6660, 894, 18, 1, 3, 0, 45, 73530),
-    (14759, 1058, 1, 1, 1, 1, 48, 77836),
-    (15302, 407, 22, 0, 1, 1, 55, 88952),
-    (40199, 850, 20, 2, 3, 0, 21, 34609),
+    (9, 600, 6, 4, 2, 0, 12, 19500),
+    (310, 615, 5, 4, 2, 0, 12, 19500),
+    (1200, 900, 1, 7, 1, 1, 80, 129000),
+    (27, 3000, 10, 5, 3, 1, 53, 85500),
 ]
 
 
@@ -34,17 +31,17 @@ def test_counts(spark):
     rows = sample_rows()
     random.Random(7).shuffle(rows)
     df = reports_df(spark, rows)
-    assert tm.stationary_reports(df).count() == 120
-    assert tm.zone_crossings(df).agg(F.sum(F.lit(1))).first()[0] == 2
-    assert df.where(F.col("seg").between(52, 56)).count() == 43
-    assert tm.sliding_speed_sum(df).count() == 141
+    assert tm.stationary_reports(df).count() == 22
+    assert tm.zone_crossings(df).agg(F.sum(F.lit(1))).first()[0] == 1
+    assert df.where(F.col("seg").between(52, 56)).count() == 10
+    assert tm.sliding_speed_sum(df).count() == 34
     assert tm.speed_fines(df).count() == 0
     assert tm.average_speed_fines(df).count() == 0
     alerts = tm.accident_alerts(df)
-    assert alerts.count() == 101
-    assert tm.accident_alerts_sliding(df).count() == 101
+    assert alerts.count() == 12
+    assert tm.accident_alerts_sliding(df).count() == 12
     first = alerts.orderBy("time_start", "vid").first()
-    assert tuple(first) == (407, 497, 15302, 0, 55, 1, 88952)
+    assert tuple(first) == (600, 690, 9, 4, 12, 0, 19500)
 
 
 def test_alert_counts_per_stop(spark):
@@ -69,4 +66,4 @@ def test_sorted_export_is_numeric(spark, scratch):
     body = [tuple(int(x) for x in line.split(",")) for line in lines[1:]]
     assert body == sorted(sample_rows(), key=lambda r: (r[1], r[0]))
     vids = [r[1] for r in body]
-    assert vids.index(6660) < vids.index(14759)
+    assert list(dict.fromkeys(vids)) == [9, 27, 310, 1200]
