@@ -22,15 +22,18 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the personal data in its text: plain identifiers counted by kind, and all spans, disguised ones too."""
     found = personal.with_personal_data(read_documents(spark, tables_dir).select("doc_id", "text"))
     plain, disguised = F.col("personal.plain"), F.col("personal.disguised")
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(of_kind(plain, kind)).cast("long").alias(f"n_{kind}")
               for kind in personal.KINDS]
     every = F.concat(plain, disguised)
-    ordered = F.flatten(F.array(*(F.array_sort(F.filter(every, lambda s, kind=kind: s["kind"] == kind))
-                                  for kind in personal.KINDS)))
+    ordered = F.flatten(F.array(*(F.array_sort(of_kind(every, kind)) for kind in personal.KINDS)))
     return found.select("doc_id", *counts, F.sha2(span_list(plain), 256).alias("base_sha256"),
                         span_list(ordered).alias("spans"), F.size(disguised).cast("long").alias("n_disguised"))
 
 
+def of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
 def span_list(spans: Column) -> Column:
     """``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
