@@ -1,17 +1,18 @@
-"""Finds all pairs of texts whose sets of word shingles are similar, and groups them.
+"""Finds texts whose sets of word shingles are similar, and groups them.
 
 Hashes of a text's shingles are combined by exclusive or, so that what two
 texts share cancels out and only their symmetric difference counts: similar
-texts differ in few places. With the shingles dealt into more blocks than the
-difference can have members, at least one block is equal in both, which makes
-similar texts meet in a join on block values. A parity sketch, one bit flipped
-per shingle, then bounds the difference from below, and pairs that pass are
-compared shingle by shingle.
+texts differ in few places. For each band of sizes the shingles are dealt into
+more blocks than the difference of similar sets has members, so that some
+blocks are equal in both, and texts meet in a join on block values. A parity
+sketch, one bit flipped per shingle, then bounds the difference of those that
+met, and texts near the limit are compared shingle by shingle.
 """
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,16 @@ from roadwatch.llm.texts import free_name, written
 
 WORDS = 5
 PERCENT = 80
-#: Sizes of one band; texts of similar size are in the same band or the next.
-BAND = 1.5
+#: Sizes of one band; a text is in the band of its own size and in those of larger texts that may be similar.
+BAND = 1.35
+#: Up to this size every shingle is a block of its own.
+SINGLE = 60
 #: Blocks beyond those that the difference can touch, as a share of these.
 SPARE = 0.3
+#: Blocks used of larger texts. Two similar texts then have under ``COMMON`` equal ones in less than one of a billion cases.
+KEPT = 63
+COMMON = 3
 SKETCH_WORDS = 32
-#: Shingles in more than this share of texts are left out of the blocks. There are at most so many of them: a text's shingles / share.
-FREQUENT = 0.001
-#: Size of the filter for values that only one text has. If a corpus fills it, more rows are shuffled; results stay the same.
-FILTER_BITS = 26
 
 _UPPER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -58,95 +60,82 @@ def shingles(text: str) -> np.ndarray:
     return total[np.r_[True, total[1:] != total[:-1]]]
 
 
+def difference(sizes: int) -> int:
+    """The largest symmetric difference of two similar sets with ``sizes`` members together."""
+    return (100 - PERCENT) * sizes // (100 + PERCENT)
+
+
 @cache
-def bands(largest: int) -> tuple[list[int], list[int]]:
-    """The first size of each band up to beyond ``largest``, and the largest difference of similar sets that ends in it."""
-    first = [1]
-    while first[-1] <= largest:
-        first.append(max(first[-1] + 1, int(first[-1] * BAND)))
-    return first[:-1], [(100 - PERCENT) * 2 * (x - 1) // (100 + PERCENT) for x in first[1:]]
-
-
-def block_values(hashes: np.ndarray, band: int, blocks: int) -> np.ndarray:
-    """One value for each block that isn't empty. A block is a range of the hashes, which are in order."""
-    if not len(hashes):
-        return hashes
-    block = (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
-    starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
-    return mixed(np.bitwise_xor.reduceat(hashes * np.uint64(0xD6E8FEB86659FD93), starts) ^ mixed(block[starts], 1000 + band), 103)
+def bands(power: int) -> list[tuple[int, int]]:
+    """The first and last size of each band up to that which holds 2 to the ``power``."""
+    found = [(1, 1)]
+    while found[-1][1] < 2 ** power:
+        first = found[-1][1] + 1
+        found.append((first, max(first, int(first * BAND))))
+    return found
 
 
-def meeting_values(text: str, frequent: np.ndarray) -> np.ndarray:
-    """Values of which two similar texts have at least one in common.
+def block_values(hashes: np.ndarray, band: int, last: int) -> tuple[np.ndarray, int]:
+    """One value for each block that isn't empty, of the first ``KEPT`` ones, and the number of all blocks.
 
-    The frequent shingles are left out, which only makes differences smaller.
-    If a text has too few others, so that an equal block might be an empty
-    one, it also gets values of all its shingles, and at need of empty blocks.
+    A block is a range of the hashes, which are in order.
     """
-    every = shingles(text)
-    if not len(every):
-        return every
-    rare = every[frequent[np.searchsorted(frequent[:-1], every)] != every] if len(frequent) else every
-    first, differences = bands(2 * len(every) + 2)
-    found = []
-    for band, (size, difference) in enumerate(zip(first, differences)):
-        last = first[band + 1] - 1 if band + 1 < len(first) else 4 * len(every)
-        if last < len(every) or size * PERCENT > len(every) * 100:
+    most = difference(2 * last)
+    blocks = most + 1 + int(SPARE * most)
+    block = (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+    used = np.searchsorted(block, KEPT)
+    hashes, block = hashes[:used], block[:used]
+    if not used:
+        return hashes, blocks
+    starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+    return mixed(np.bitwise_xor.reduceat(hashes * np.uint64(0xD6E8FEB86659FD93), starts) ^ mixed(block[starts], 1000 + band), 103), blocks
+
+
+def meeting_values(hashes: np.ndarray) -> list[tuple[int, list[int]]]:
+    """For each band of a set, its values there, and how many of them any similar set has too."""
+    n, found = len(hashes), []
+    for band, (first, last) in enumerate(bands((2 * n).bit_length()) if n else []):
+        if last < n or first * PERCENT > n * 100:
             continue
-        blocks = difference + 1 + int(SPARE * difference)
-        values = block_values(rare, band, blocks)
-        found.append(values)
-        if len(values) <= difference:
-            values = block_values(every, band + 500, blocks)
-            found.append(values)
-            if len(values) <= difference:
-                full = (every >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+        reach = difference(n + min(last, n * 100 // PERCENT))
+        if last <= SINGLE:
+            values, common = mixed(hashes, 1000 + band), n - reach
+        else:
+            values, blocks = block_values(hashes, band, last)
+            common = len(values) - reach if blocks <= KEPT else COMMON
+            if common < 1:  # Two such sets may have only empty blocks in common.
+                full = (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
                 empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), full)
-                found.append(mixed(empty, 2000 + band))
-    return np.concatenate(found)
+                values = np.r_[values, mixed(empty, 2000 + band)]
+        found.append((max(1, common), values.view(np.int64).tolist()))
+    return found
 
 
-def summaries(texts: pa.Array) -> pa.Array:
-    """For each text the size of its set, a hash of it, and its parity sketch.
-
-    With the first text of a batch come the shingles that more than the share
-    ``FREQUENT`` of the batch's texts have, with their number.
-    """
-    sets = [shingles(t) for t in texts.to_pylist()]
-    values, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-    often = counts > max(1, FREQUENT * len(sets))
-    rows = []
-    for hashes in sets:
-        sketch = np.bincount((hashes >> np.uint64(5)).astype(np.int64) & (64 * SKETCH_WORDS - 1), minlength=64 * SKETCH_WORDS)
-        value = int(np.bitwise_xor.reduce(mixed(hashes, 105)).view(np.int64)) if len(hashes) else 0
-        rows.append((len(hashes), value, np.packbits(sketch.astype(np.uint8) & 1).view(np.int64).tolist(), None))
-    if rows:
-        rows[0] = (*rows[0][:3], list(zip(values[often].view(np.int64).tolist(), counts[often].tolist())))
-    return pa.array(rows, type=pa.struct([
-        ("n", pa.int64()), ("value", pa.int64()), ("sketch", pa.list_(pa.int64())),
-        ("often", pa.list_(pa.struct([("shingle", pa.int64()), ("n", pa.int64())])))]))
+def summary(text: str) -> tuple[int, int, list[int], list[tuple[int, list[int]]]]:
+    """The size of a text's set, a hash of it, its parity sketch, and its meeting values."""
+    hashes = shingles(text)
+    bits = 64 * SKETCH_WORDS
+    sketch = np.bincount((hashes >> np.uint64(5)).astype(np.int64) & (bits - 1), minlength=bits)
+    value = int(np.bitwise_xor.reduce(mixed(hashes, 105)).view(np.int64)) if len(hashes) else 0
+    return len(hashes), value, np.packbits(sketch.astype(np.uint8) & 1).view(np.int64).tolist(), meeting_values(hashes)
 
 
-SUMMARY = "n long, value long, sketch array<long>, often array<struct<shingle:long,n:long>>"
+def summaries(texts: pa.Array) -> pa.Array:
+    return pa.array([summary(t) for t in texts.to_pylist()], type=pa.struct([
+        ("n", pa.int64()), ("value", pa.int64()), ("sketch", pa.list_(pa.int64())),
+        ("bands", pa.list_(pa.struct([("common", pa.int32()), ("values", pa.list_(pa.int64()))])))]))
 
 
-def frequent_shingles(sets: DataFrame) -> np.ndarray:
-    """Shingles that are in more than the share ``FREQUENT`` of all texts, or nearly so, in order."""
-    total = sets.count()
-    found = sets.select(F.explode("often").alias("s")).groupBy("s.shingle").agg(F.sum("s.n").alias("n"))
-    rows = found.filter((F.col("n") > FREQUENT * total) & (F.col("n") > 2)).select("shingle").toArrow()
-    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
+SUMMARY = "n long, value long, sketch array<long>, bands array<struct<common:int,values:array<long>>>"
 
 
-def shared_bits(meet: DataFrame) -> np.ndarray:
-    """A bit for each value that several texts have, by its last ``FILTER_BITS`` bits: a filter of fixed size."""
-    shared = meet.groupBy("value").count().filter("count > 1")
-    place = F.col("value").bitwiseAND((1 << FILTER_BITS) - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
-    words = shared.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bits
+def meetings(sets: DataFrame) -> DataFrame:
+    """``id`` and ``value`` where several sets have the value, for sets that have enough such values in a band to be similar to any other."""
+    each = (sets.select("id", F.posexplode("bands").alias("band", "in_band"))
+            .select("id", "band", "in_band.common", F.explode("in_band.values").alias("value")))
+    shared = each.groupBy("value").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least != most")
+    met = each.join(shared, "value", "left_semi").groupBy("id", "band", "common").agg(F.collect_set("value").alias("values"))
+    return met.filter(F.size("values") >= F.col("common")).select("id", F.explode("values").alias("value"))
 
 
 def similar(a: Column, b: Column) -> Column:
@@ -162,17 +151,39 @@ def similar(a: Column, b: Column) -> Column:
     return F.arrow_udf(compare, "boolean").asNondeterministic()(a, b)
 
 
-def links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) that are similar: first by their sketches, then by their texts."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    distance = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    near = written(both.filter(distance * (100 + PERCENT) <= (F.col("n_a") + F.col("n_b")) * (100 - PERCENT)).select("a", "b"), "near-pairs")
-    wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def links(both: DataFrame, texts: DataFrame) -> DataFrame:
+    """The similar ones of the pairs ``a``, ``b``, given with their sizes and sketches.
+
+    The sketches' distance is at most the sets' difference, and near the
+    distance expected of it. Pairs are taken or left by it where it is so far
+    from that of the largest difference allowed that chance can't explain it
+    (less than one in a billion); the texts of the others are compared.
+    """
+    bits = 64 * SKETCH_WORDS
+    distance = reduce(add, (F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)))
+    most = (F.col("n_a") + F.col("n_b")) * ((100 - PERCENT) / (100 + PERCENT))
+    expected = (1 - F.exp(most * (-2 / bits))) * (bits / 2)
+    sure = distance + most / 4 + 6 <= expected
+    near = both.filter(distance <= F.least(most + 0.001, expected + 3.5 * bits ** 0.5)).select("a", "b", sure.alias("sure"))
+    near = written(near.distinct(), "near-pairs")
+    open_pairs = near.filter("not sure").select("a", "b")
+    wanted = open_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     needed = written(texts.join(wanted, "id", "left_semi"), "near-texts")
-    compared = (near.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    compared = (open_pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return written(compared.filter(similar(F.col("text_a"), F.col("text_b"))).select("a", "b"), "similar-pairs")
+    return written(near.filter("sure").select("a", "b").union(compared.filter(similar(F.col("text_a"), F.col("text_b"))).select("a", "b")), "similar-pairs")
+
+
+def side(sets: DataFrame, name: str) -> DataFrame:
+    return sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+
+
+def grouped(met: DataFrame, found: DataFrame) -> DataFrame:
+    """``met`` where sets of several groups meet, with each set's group by the links ``found`` as ``part``, and the value's largest group as ``main``."""
+    groups = components(found)
+    known = met.select("value", "id").join(groups, F.col("id") == F.col("node"), "left").select("value", "id", F.coalesce("component", "id").alias("part"))
+    sizes = known.groupBy("value", "part").count().groupBy("value").agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts"))
+    return written(known.join(sizes.filter("parts > 1").drop("parts"), "value"), "open-meetings")
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
@@ -182,43 +193,29 @@ def group_similar(docs: DataFrame) -> DataFrame:
     either has. Null texts and those without words have no shingles and are
     alone. Rows without an id are left out; of rows with the same id, the
     one with the largest text counts.
+
+    Texts that meet are first compared with one of them, then with one drawn
+    for each value, which connects nearly all; where several groups are left,
+    the texts outside the largest are compared with all others there.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")).dropna(subset="id")
     about = F.arrow_udf(summaries, SUMMARY).asNondeterministic()("text").alias("about")
     sets = written(docs.select("id", about).select("id", "about.*"), "sets")
-    frequent = spark.sparkContext.broadcast(frequent_shingles(sets))
     classes = sets.filter("n > 0").groupBy("n", "value").agg(F.min("id").alias("class"))
     members = written(sets.select("id", "n", "value").join(classes, ["n", "value"]).select("id", "class"), "classes")
-
-    def meetings(shared=None) -> DataFrame:
-        def values(texts: pa.Array) -> pa.Array:
-            found = [meeting_values(t, frequent.value).view(np.int64) for t in texts.to_pylist()]
-            if shared is not None:
-                place = [v & ((1 << FILTER_BITS) - 1) for v in found]
-                found = [v[(shared.value[p >> 6] >> (p & 63) & 1).astype(bool)] for v, p in zip(found, place)]
-            return pa.array(found, type=pa.list_(pa.int64()))
-
-        meet = F.arrow_udf(values, "array<long>").asNondeterministic()("text")
-        return docs.select("id", F.explode_outer(meet).alias("value")).dropna()
-
-    meet = meetings(spark.sparkContext.broadcast(shared_bits(meetings().select("value"))))
-    met = meet.join(members, "id").select("value", F.col("class").alias("id")).distinct()
-    met = written(met, "meetings")
-
-    first = met.groupBy("value").agg(F.min("id").alias("b"))
-    pairs = met.withColumnRenamed("id", "a").join(first, "value").filter("a != b").select("a", "b").distinct()
-    found = links(pairs, sets, docs)
-    groups = components(found)
-    # Where texts of several groups meet, those outside the value's largest group are compared with all others there.
-    known = met.join(groups, F.col("id") == F.col("node"), "left").select("value", "id", F.coalesce("component", "id").alias("part"))
-    sizes = known.groupBy("value", "part").count().groupBy("value").agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts"))
-    known = written(known.join(sizes.filter("parts > 1"), "value"), "open-meetings")
-    outside = known.filter("part != main").select("value", F.col("id").alias("a"), F.col("part").alias("part_a"))
-    more = (outside.join(known, "value").filter("part_a != part")
-            .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    groups = components(found.union(links(more, sets, docs)))
+    met = written(meetings(sets.join(classes.withColumnRenamed("class", "id"), ["id", "n", "value"], "left_semi")), "meetings")
+
+    found, known = None, met.withColumn("part", F.col("id"))
+    for order in (F.col("id"), F.xxhash64("id", "value")):
+        centres = known.groupBy("value").agg(F.min_by(F.struct("id", "part"), order).alias("centre"))
+        pairs = (known.join(centres, "value").filter("part != centre.part")
+                 .select(F.greatest("id", "centre.id").alias("a"), F.least("id", "centre.id").alias("b")).distinct())
+        more = links(pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b"), docs)
+        found = more if found is None else found.union(more)
+        known = grouped(known, found)
+    outside = known.filter("part != main").select("value", F.col("id").alias("a"), F.col("part").alias("part_a")).join(side(sets, "a"), "a")
+    rest = known.select("value", F.col("id").alias("b"), F.col("part").alias("part_b")).join(side(sets, "b"), "b")
+    groups = components(found.union(links(outside.join(rest, "value").filter("part_a != part_b"), docs)))
     whole = members.join(groups, F.col("class") == F.col("node"), "left").select("id", F.coalesce("component", "class").alias("component"))
     return (sets.groupBy("id").agg(F.max("n").alias("n_shingles"))
             .join(whole.groupBy("id").agg(F.min("component").alias("component")), "id", "left")
