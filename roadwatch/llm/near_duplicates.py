@@ -130,12 +130,19 @@ SUMMARY = "n long, value long, sketch array<long>, bands array<struct<common:int
 
 
 def meetings(sets: DataFrame) -> DataFrame:
-    """``id`` and ``value`` where several sets have the value, for sets that have enough such values in a band to be similar to any other."""
+    """``id`` and ``value`` where several sets have the value.
+
+    A similar set has at least ``common`` of a set's values in a band. So sets
+    with fewer shared values have no partner, and of the others' values, from
+    rare to frequent, the last ``common - 1`` aren't needed for a meeting.
+    """
     each = (sets.select("id", F.posexplode("bands").alias("band", "in_band"))
             .select("id", "band", "in_band.common", F.explode("in_band.values").alias("value")))
-    shared = each.groupBy("value").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least != most")
-    met = each.join(shared, "value", "left_semi").groupBy("id", "band", "common").agg(F.collect_set("value").alias("values"))
-    return met.filter(F.size("values") >= F.col("common")).select("id", F.explode("values").alias("value"))
+    shared = (each.groupBy("value").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("sets"))
+              .filter("least != most").select("value", "sets"))
+    met = each.join(shared, "value").groupBy("id", "band", "common").agg(F.sort_array(F.collect_set(F.struct("sets", "value"))).alias("values"))
+    return (met.filter(F.size("values") >= F.col("common"))
+            .select("id", F.explode(F.slice("values", F.lit(1), F.size("values") - F.col("common") + 1)).alias("v")).select("id", "v.value"))
 
 
 def similar(a: Column, b: Column) -> Column:
@@ -178,14 +185,20 @@ def side(sets: DataFrame, name: str) -> DataFrame:
     return sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
 
 
-def grouped(met: DataFrame, found: DataFrame) -> DataFrame:
-    """``met`` where sets of several groups meet, with each set's group by the links ``found`` as ``part``, and the value's largest group as ``main``."""
-    groups = components(found)
+def still_open(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """``met`` where sets of several ``groups`` meet, with each set's group as ``part`` and the value's largest group as ``main``."""
     known = met.select("value", "id").join(groups, F.col("id") == F.col("node"), "left").select("value", "id", F.coalesce("component", "id").alias("part"))
     sizes = known.groupBy("value", "part").count().groupBy("value").agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts"))
     return written(known.join(sizes.filter("parts > 1").drop("parts"), "value"), "open-meetings")
 
 
+def with_centres(known: DataFrame, order: Column) -> DataFrame:
+    """Pairs of each set and the first one by ``order`` that has the same value, where they aren't in the same group yet."""
+    centres = known.groupBy("value").agg(F.min_by(F.struct("id", "part"), order).alias("centre"))
+    return (known.join(centres, "value").filter("part != centre.part")
+            .select(F.greatest("id", "centre.id").alias("a"), F.least("id", "centre.id").alias("b")).distinct())
+
+
 def group_similar(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``: ``n_shingles``, and ``component_id``, the smallest id that similar texts connect it with.
 
@@ -205,17 +218,19 @@ def group_similar(docs: DataFrame) -> DataFrame:
     members = written(sets.select("id", "n", "value").join(classes, ["n", "value"]).select("id", "class"), "classes")
     met = written(meetings(sets.join(classes.withColumnRenamed("class", "id"), ["id", "n", "value"], "left_semi")), "meetings")
 
-    found, known = None, met.withColumn("part", F.col("id"))
-    for order in (F.col("id"), F.xxhash64("id", "value")):
-        centres = known.groupBy("value").agg(F.min_by(F.struct("id", "part"), order).alias("centre"))
-        pairs = (known.join(centres, "value").filter("part != centre.part")
-                 .select(F.greatest("id", "centre.id").alias("a"), F.least("id", "centre.id").alias("b")).distinct())
-        more = links(pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b"), docs)
-        found = more if found is None else found.union(more)
-        known = grouped(known, found)
+    def compared(pairs: DataFrame) -> DataFrame:
+        return links(pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b"), docs)
+
+    found = compared(with_centres(met.withColumn("part", F.col("id")), F.col("id")))
+    known = still_open(met, found.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
+    found = found.union(compared(with_centres(known, F.xxhash64("id", "value"))))
+    groups = components(found)
+    known = still_open(known, groups)
     outside = known.filter("part != main").select("value", F.col("id").alias("a"), F.col("part").alias("part_a")).join(side(sets, "a"), "a")
     rest = known.select("value", F.col("id").alias("b"), F.col("part").alias("part_b")).join(side(sets, "b"), "b")
-    groups = components(found.union(links(outside.join(rest, "value").filter("part_a != part_b"), docs)))
+    more = links(outside.join(rest, "value").filter("part_a != part_b"), docs)
+    if not more.isEmpty():
+        groups = components(found.union(more))
     whole = members.join(groups, F.col("class") == F.col("node"), "left").select("id", F.coalesce("component", "class").alias("component"))
     return (sets.groupBy("id").agg(F.max("n").alias("n_shingles"))
             .join(whole.groupBy("id").agg(F.min("component").alias("component")), "id", "left")
