@@ -29,3 +29,13 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("word").asc()))
     return top.select(rank.cast("int").alias("rank"), "word", "count")
+
+
+def word_weights(counts: DataFrame, doc_col: str = "doc_id") -> DataFrame:
+    """TF-IDF weights from the word ``count`` per document: adds ``docs``, the
+    number of documents with the word, and ``weight``, ``count * ln(N / docs)``
+    for N documents with words. ``counts`` is read three times, so pass a table."""
+    n_docs = counts.select(doc_col).distinct().count()
+    docs = counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    weight = F.col("count") * F.log(F.lit(float(n_docs)) / F.col("docs"))
+    return counts.join(docs, "word").select(doc_col, "word", "count", "docs", weight.alias("weight"))

@@ -101,3 +101,12 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.withColumn("_total", total).where(
         F.col("word").isNotNull() & (F.col("_c") >= F.col("_total") * HEAVY_SHARE)
     ).select("word", F.col("_c").cast("double").alias("count_estimate"))
+
+
+def document_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF weight of every word in every document; resent lines count once."""
+    lines = text_lines(spark, tables_dir).select("line_id", "doc_id", "text").dropDuplicates(["line_id"])
+    out = run_dir(spark, "document_words")
+    counts = tx.word_count(tx.tokens(lines, keep=["doc_id"]), ["doc_id"])
+    counts.write.parquet(out)
+    return tx.word_weights(spark.read.schema(counts.schema).parquet(out))
