@@ -2,10 +2,10 @@
 
 Merging sorts a key's distinct intervals by start and opens a new episode
 where a start lies after every earlier end. Overlaps between different ids
-at one place use a range join: each interval is copied to the time buckets it
-spans, the copies are equi-joined on (place, bucket), and a pair is kept only
-in the bucket where its common part begins, so each pair is found once
-without comparing intervals that are far apart in time.
+at one place use a range join: of two intervals that overlap, one begins while
+the other lasts. So each interval is copied to the time buckets it spans, and
+joined on (place, bucket) with those that begin there. Long intervals meet
+once, not in every bucket that they share.
 """
 
 from __future__ import annotations
@@ -35,13 +35,9 @@ def overlapping_pairs(df: DataFrame, place: list[str], ident: str, start: str, e
                       bucket_seconds: int = 120) -> DataFrame:
     """Distinct ``(place, id_a, id_b)`` with ``id_a < id_b`` such that some
     interval of each at that place shares at least one point."""
-    b0 = F.floor(F.col(start) / bucket_seconds)
-    b1 = F.floor(F.col(end) / bucket_seconds)
-    spread = df.select(*place, ident, start, end, F.explode(F.sequence(b0, b1)).alias("_bk"))
-    a = spread.select(*place, "_bk", F.col(ident).alias("_ia"), F.col(start).alias("_sa"), F.col(end).alias("_ea"))
-    b = spread.select(*place, "_bk", F.col(ident).alias("_ib"), F.col(start).alias("_sb"), F.col(end).alias("_eb"))
-    joined = a.join(b, [*place, "_bk"]).where(
-        (F.col("_ia") < F.col("_ib")) & (F.col("_sa") <= F.col("_eb")) & (F.col("_sb") <= F.col("_ea"))
-        & (F.floor(F.greatest("_sa", "_sb") / bucket_seconds) == F.col("_bk"))
-    )
-    return joined.select(*place, F.col("_ia").alias(f"{ident}_a"), F.col("_ib").alias(f"{ident}_b")).distinct()
+    bucket = F.floor(F.col(start) / bucket_seconds)
+    spread = F.explode(F.sequence(bucket, F.floor(F.col(end) / bucket_seconds)))
+    held = df.select(*place, spread.alias("_bk"), F.col(ident).alias("_i"), F.col(start).alias("_from"), F.col(end).alias("_to"))
+    begun = df.select(*place, bucket.alias("_bk"), F.col(ident).alias("_j"), F.col(start).alias("_at")).distinct()
+    joined = held.join(begun, [*place, "_bk"]).where((F.col("_i") != F.col("_j")) & F.col("_at").between(F.col("_from"), F.col("_to")))
+    return joined.select(*place, F.least("_i", "_j").alias(f"{ident}_a"), F.greatest("_i", "_j").alias(f"{ident}_b")).distinct()
