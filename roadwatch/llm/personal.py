@@ -53,14 +53,14 @@ DISGUISE = re.compile(
     rf"|(?P<at>{_OPEN}at{_CLOSE}| at (?=[a-z0-9-]+ dot {_NAME_END}))"
     rf"|(?P<dot>{_OPEN}dot{_CLOSE}| dot (?={_NAME_END}))"
     r"|(?P<hidden>[\u00AD\u200B-\u200D\u2060\uFEFF]+)", re.IGNORECASE)
-#: Characters without which nothing but words can hide an identifier.
-MARKS = re.compile(r"[0-9@\uFF10-\uFF20\[({<]")
+#: Characters without which nothing but words can hide an identifier in an ASCII text.
+MARKS = re.compile(r"[0-9@\[({<]")
 SPELLED = re.compile(rf"(?:{_DIGIT}[ ,.-]{{1,2}}){{6}}{_DIGIT}")
 
 
 def worth_a_look(text: str) -> bool:
-    """False for most texts that have nothing to find, by quick tests."""
-    if MARKS.search(text):
+    """False for most ASCII texts that have nothing to find, by quick tests. Other texts may hold any look-alike."""
+    if not text.isascii() or MARKS.search(text):
         return True
     lowered = text.lower()
     return " dot " in lowered or sum(map(lowered.count, DIGITS)) > 6 and bool(SPELLED.search(lowered))

@@ -51,6 +51,13 @@ def test_disguises_map_back_to_the_source():
         ("card", "4111111111111111"), ("ip", "10.2.3.4"), ("phone", "+1 (212) 555-0101")]
 
 
+def test_disguises_beyond_ascii_need_no_other_mark():
+    assert found("jo（at）mail（dot）com") == [("email", "jo（at）mail（dot）com")]
+    assert found("jo at mail\u00A0dot\u00A0com") == [("email", "jo at mail\u00A0dot\u00A0com")]
+    spelled = "\u00A0".join("five five five one two three four five six seven".split())
+    assert found(f"call {spelled} today") == [("phone", spelled)]
+
+
 def test_clean_text_has_no_spans():
     for text in ("we met at noon, dot your eyes", "one two buckle my shoe", "look at this dot there", "in 2024 it rose by 3.5 %",
                  "version 1.2.3", "", "x" * 200_000, "1" * 100_000, "@" * 50_000, "a." * 50_000, "+" * 50_000):
