@@ -1,6 +1,7 @@
 """Licence matches against directly computed Dice coefficients."""
 
 import re
+import textwrap
 
 from roadwatch.llm import licenses
 
@@ -30,3 +31,14 @@ def test_matches_equal_direct_dice(spark):
     assert all(abs(got[k].dice - d) < 1e-12 for k, (_, d) in expected.items())
     assert {(0, 0), (1, 1), (3, 0), (5, 0)} <= set(got)
     assert licenses.find_licenses(df.limit(0)).count() == 0
+
+
+def test_wrapped_and_embedded_licenses_are_found(spark):
+    mit = next(t for n, t in licenses.templates() if n == "MIT" and len(t) > 300)
+    code = "\n".join(f"value{i} = compute{i} ( {i} )" for i in range(200))
+    wrapped = "\n".join(textwrap.wrap(mit, 60))
+    prose = "cats and dogs sleep all day " * 5
+    texts = ["# header\n" + wrapped + "\n" + code, prose + "Released under the MIT License. " + prose, code]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.match.line, r.match.last_line, r.match.license) for r in licenses.find_licenses(df).collect()}
+    assert got == {(0, 1, 1 + wrapped.count("\n"), "MIT"), (1, 0, 0, "MIT")}
