@@ -44,6 +44,8 @@ def allot(leaves: DataFrame, tree: list[str], weights: list[dict[str, float]], b
     doesn't is where the common amount is known.
     """
     nodes = leaves.withColumns({"quota": F.lit(float(budget)), "room": F.col("tokens") * float(max_epochs)})
+    for node, names in zip(tree, weights):  # a leaf left out at any level gives its ancestors no room
+        nodes = nodes.filter(weight_of(node, names) > 0)
     for depth, names in enumerate(weights):
         parent, node = tree[:depth], tree[:depth + 1]
         children = nodes.groupBy(*node).agg(F.first("quota").alias("quota"), F.sum("room").alias("room"))

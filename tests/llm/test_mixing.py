@@ -20,6 +20,13 @@ def test_shortages_go_to_siblings_first(spark):
         ("a", "1"): 40, ("a", "2"): 4000, ("b", "1"): 2980, ("b", "2"): 2980}
 
 
+def test_leaves_left_out_make_no_room(spark):
+    # Of a, only 10 tokens may be used, 4 times; the rest of its half goes to b.
+    leaves = spark.createDataFrame([("=a", "=1", 1000), ("=a", "=2", 10), ("=b", "=2", 1000)], "node_0 string, node_1 string, tokens long")
+    got = mixing.allot(leaves, ["node_0", "node_1"], [{}, {"1": 0}], 1000, 4)
+    assert {(r.node_0, r.node_1): round(r.quota, 6) for r in got.collect()} == {("=a", "=2"): 40, ("=b", "=2"): 960}
+
+
 def test_documents_fill_their_quota(spark):
     rows = [(i, "x" * (i % 50) * 4, ("en", "de", None)[i % 3], "s1" if i % 2 else "s2", "old") for i in range(3000)]
     df = spark.createDataFrame(rows + [(None, "abcd", "en", "s1", None), (7000, None, "en", "s1", None)],
