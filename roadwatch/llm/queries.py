@@ -8,7 +8,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import contamination, language_model, licenses, lines, mixing, near_duplicates, passages, personal, quality, token_lengths
+from roadwatch.llm import (
+    contamination, infilling, language_model, licenses, lines, mixing, near_duplicates, passages, personal, quality, search,
+    token_lengths, webpages,
+)
 from roadwatch.llm.texts import read_documents
 
 
@@ -99,3 +102,22 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The passages that documents share with others, nearly word for word, and with which document."""
     return passages.find_passages(read_documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web page, the text of its article."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
+    return webpages.with_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how it was rearranged for filling in its middle, with digests of the new text and of the original made from it."""
+    docs = infilling.fill_in_middle(read_documents(spark, tables_dir).select("doc_id", "text"))
+    text, form = F.col("infilling.text"), F.col("infilling.form")
+    return docs.select("doc_id", "infilling.n", "infilling.form", "infilling.prefix_chars", "infilling.middle_chars",
+                       F.sha2(text, 256).alias("output_sha256"), F.sha2(infilling.restored(text, form), 256).alias("restored_sha256"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark item, the documents that are most like it by their words."""
+    return search.search(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
