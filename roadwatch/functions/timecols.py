@@ -16,16 +16,16 @@ def event_time(seconds: Column) -> Column:
 
 
 def window_floor(seconds: Column, slide: int) -> Column:
-    """The largest multiple of ``slide`` not above ``seconds`` (negatives too)."""
-    return (seconds - F.pmod(seconds, F.lit(slide))).cast("int")
+    """The largest multiple of ``slide`` not above ``seconds`` (negatives too), in 64 bits."""
+    return seconds.cast("long") - F.pmod(seconds, F.lit(slide))
 
 
 def window_starts(seconds: Column, size: int, slide: int) -> Column:
-    """Starts of all sliding windows ``[w, w + size)`` holding ``seconds``."""
+    """Starts of all sliding windows ``[w, w + size)`` holding ``seconds``; null where one is below every 32-bit time."""
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
     first = window_floor(seconds, slide)
-    return F.array(*[(first - slide * k).cast("int") for k in range(size // slide)])
+    return F.array(*[(first - slide * k).try_cast("int") for k in range(size // slide)])
 
 
 def micros(ts: Column) -> Column:

@@ -23,8 +23,11 @@ from roadwatch.operators.expand import DEFAULT_CHUNK, repeat_rows
 
 def with_sliding_windows(df: DataFrame, time_col: str, size: int, slide: int,
                          out: str = "window_start") -> DataFrame:
-    """One copy of each row per sliding window holding it, with its start in ``out``."""
-    return df.withColumn(out, F.explode(window_starts(F.col(time_col), size, slide)))
+    """One copy of each row per sliding window holding it, with its start in ``out``.
+
+    Windows that begin before the smallest 32-bit time are left out.
+    """
+    return df.withColumn(out, F.explode(window_starts(F.col(time_col), size, slide))).where(F.col(out).isNotNull())
 
 
 def sliding_count_window(df: DataFrame, keys: list[str], time_col: str, size: int,

@@ -103,7 +103,8 @@ def sliding_speed_sums(reports: DataFrame, delay: int) -> DataFrame:
     agg = r.groupBy("vid", w.alias("w")).agg(
         F.max("time_s").alias("last_time"), F.sum(F.col("spd").cast("long")).alias("sum_spd")
     )
-    return agg.select("vid", report_seconds(F.col("w.start")).alias("window_start"), "last_time", "sum_spd")
+    windows = agg.select("vid", report_seconds(F.col("w.start")).alias("window_start"), "last_time", "sum_spd")
+    return windows.where(F.col("window_start").isNotNull())
 
 
 def start_sliding_speed_sum(spark: SparkSession, lateness_dir: str, out: str, checkpoint: str,
@@ -129,7 +130,7 @@ def sliding_alerts(reports: DataFrame, delay: int, reports_needed: int = ACCIDEN
     return agg.where(F.col("_n") >= reports_needed).select(
         report_seconds(F.col("w.start")).alias("window_start"), "time_start", "time_end",
         "vid", "xway", "seg", "dir", "pos",
-    )
+    ).where(F.col("window_start").isNotNull())
 
 
 def start_accident_alerts(spark: SparkSession, lateness_dir: str, out: str, checkpoint: str,

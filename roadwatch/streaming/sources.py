@@ -20,8 +20,8 @@ def stream_time(seconds: Column) -> Column:
 
 
 def report_seconds(ts: Column) -> Column:
-    """Report seconds of a shifted stream timestamp."""
-    return (F.unix_seconds(ts) - STREAM_OFFSET_SECONDS).cast("int")
+    """Report seconds of a shifted stream timestamp; null below the smallest 32-bit time."""
+    return (F.unix_seconds(ts) - STREAM_OFFSET_SECONDS).try_cast("int")
 
 
 def _reader(spark: SparkSession, schema, max_files: int | None):
