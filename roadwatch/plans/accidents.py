@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadwatch.operators import impact
 from roadwatch.operators import telematics as tm
-from roadwatch.session import run_dir
+from roadwatch.session import run_dir, written
 from roadwatch.sinks.files import read_csv_folder, write_csv
 from roadwatch.sources.tables import position_reports
 from roadwatch.plans.reports import ALERT_SCHEMA
@@ -52,3 +53,10 @@ def accident_clearance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accident episode, when the vehicle was next seen moving."""
     reports = position_reports(spark, tables_dir)
     return tm.accident_clearance(reports, tm.accident_alerts(reports))
+
+
+def accident_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accident, the speed of the traffic in the mile behind it, before and during the accident."""
+    reports = position_reports(spark, tables_dir)
+    accidents = written(impact.accidents(tm.accident_alerts(reports)), "accidents")
+    return impact.traffic_behind(accidents, reports)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "roadwatch",
@@ -53,6 +53,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/roadwatch/{name}-{uuid.uuid4().hex[:16]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table under the shared folder: later steps read it instead of
+    computing it again, and joins with it can be split where a key is frequent."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
