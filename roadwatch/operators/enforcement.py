@@ -77,3 +77,37 @@ def fine_notices(reports: DataFrame, limit: int = SPEED_LIMIT_MPH, gap: int = TR
     average = average_speed_fines_trips(known).withColumn("max_spd", F.lit(None).cast("int"))
     columns = ["vid", "kind", "time_start", "time_end", "max_spd"]
     return speed.withColumn("kind", F.lit("speed")).select(columns).union(average.withColumn("kind", F.lit("average")).select(columns))
+
+
+_NOTICE = ["vid", "kind", "time_start"]
+
+
+def notice_changes(sent: DataFrame, final: DataFrame) -> DataFrame:
+    """What turns the notices ``sent`` into the ``final`` ones: ``vid, kind,
+    time_start, action, time_end, max_spd``.
+
+    'issue' adds a notice, 'withdraw' removes one, and 'change' gives one a new
+    ``time_end`` and ``max_spd``. Notices that agree give no row.
+    """
+    old = sent.select(*_NOTICE, F.struct("time_end", "max_spd").alias("_old"))
+    new = final.select(*_NOTICE, F.struct("time_end", "max_spd").alias("_new"))
+    action = F.when(F.col("_old").isNull(), "issue").when(F.col("_new").isNull(), "withdraw").otherwise("change")
+    both = old.join(new, _NOTICE, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return both.select(*_NOTICE, action.alias("action"), "_new.time_end", "_new.max_spd")
+
+
+def corrected_notices(sent: DataFrame, changes: DataFrame) -> DataFrame:
+    """The notices that hold once ``changes`` are applied to those ``sent``."""
+    kept = sent.join(changes.where("action != 'issue'"), _NOTICE, "left_anti")
+    return kept.unionByName(changes.where("action != 'withdraw'").drop("action"))
+
+
+def late_report_corrections(flagged: DataFrame) -> DataFrame:
+    """Changes to the notices made from reports on time, once the ``late`` ones count too.
+
+    Only vehicles with a late report can have any, so only their reports are
+    judged again. ``flagged`` is read several times, so pass a table.
+    """
+    affected = flagged.where(F.col("late") & (F.col("vid") != UNREGISTERED)).select("vid").distinct()
+    again = flagged.join(affected, "vid", "left_semi")
+    return notice_changes(fine_notices(again.where(~F.col("late"))), fine_notices(again))

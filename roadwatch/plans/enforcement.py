@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import enforcement
-from roadwatch.session import run_dir
+from roadwatch.plans.reports import with_lateness
+from roadwatch.session import run_dir, written
 from roadwatch.sources.tables import position_reports
 
 
@@ -25,3 +26,9 @@ def fine_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     notices = enforcement.fine_notices(position_reports(spark, tables_dir))
     notices.write.parquet(out)
     return spark.read.schema(notices.schema).parquet(out)
+
+
+def notice_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late reports change about the notices sent from the live stream."""
+    flagged = with_lateness(position_reports(spark, tables_dir)).select("vid", "time_s", "spd", "seg", "pos", "late")
+    return enforcement.late_report_corrections(written(flagged, "reports-by-lateness"))
