@@ -9,7 +9,8 @@ of earlier keys in it. The result per distinct key is joined back to the rows.
 
 ``running_count`` numbers rows within a key in a global order the same way:
 per-bucket totals give each bucket's offset, a window within the bucket the
-rest.
+rest. ``in_row_buckets`` makes buckets that hold equally many rows, however
+many arrive at one time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.expand import DEFAULT_CHUNK, repeat_rows
+from roadwatch.session import written
 
 
 def max_before(df: DataFrame, order: list[str], bucket: Column, value: str, out: str) -> DataFrame:
@@ -57,15 +59,32 @@ def flag_late(df: DataFrame, order: list[str], bucket: Column, time_col: str, al
     )
 
 
+def in_row_buckets(df: DataFrame, order: list[str], out: str = "bucket", buckets: int | None = None) -> DataFrame:
+    """``df`` as a table with ``out``: the number of the range of ``order`` that a row is in.
+
+    Boundaries are sampled so that all ranges hold about the same number of
+    rows; only rows equal in ``order`` can't be parted. There are as many as
+    shuffle partitions unless ``buckets`` is given. As boundaries would be
+    drawn anew each time, the result is written once and read from there.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return written(df.repartitionByRange(buckets, *order).withColumn(out, F.spark_partition_id()), "ordered-rows")
+
+
 def running_count(df: DataFrame, key: list[str], order: list[str], bucket: Column,
-                  out: str = "count", chunk: int | None = None) -> DataFrame:
+                  out: str = "count", chunk: int | None = None, copies: str | None = None) -> DataFrame:
     """Number each row within its key in ``order``: 1, 2, ... up to the key's total.
 
-    Rows equal in key and order are copies and get consecutive numbers. The
-    count is the key's rows in earlier buckets (a window over the small
-    per-bucket totals) plus the rows before it in its bucket.
+    Rows equal in key and order are copies and get consecutive numbers; with
+    ``copies``, each stands for as many rows as that column says, and no two
+    are equal. The count is the key's rows in earlier buckets (a window over
+    the small per-bucket totals) plus the rows before it in its bucket.
+    ``bucket`` is a coarsening of the order.
     """
-    runs = df.groupBy(*key, *order).agg(F.count(F.lit(1)).alias("_m")).withColumn("_b", bucket)
+    if copies is None:
+        runs = df.groupBy(*key, *order).agg(F.count(F.lit(1)).alias("_m")).withColumn("_b", bucket)
+    else:
+        runs = df.select(*key, *order, F.col(copies).alias("_m"), bucket.alias("_b"))
     totals = runs.groupBy(*key, "_b").agg(F.sum("_m").alias("_bm"))
     offsets = totals.select(
         *key, "_b",

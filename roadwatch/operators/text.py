@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.words import words
+from roadwatch.session import written
 
 
 def tokens(df: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -34,8 +35,11 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 def word_weights(counts: DataFrame, doc_col: str = "doc_id") -> DataFrame:
     """TF-IDF weights from the word ``count`` per document: adds ``docs``, the
     number of documents with the word, and ``weight``, ``count * ln(N / docs)``
-    for N documents with words. ``counts`` is read three times, so pass a table."""
+    for N documents with words. ``counts`` is read three times, so pass a table.
+
+    The numbers of documents are written before they are joined, so that the
+    rows of a word that is in every document are spread over several tasks."""
     n_docs = counts.select(doc_col).distinct().count()
-    docs = counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    docs = written(counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs")), "word-documents")
     weight = F.col("count") * F.log(F.lit(float(n_docs)) / F.col("docs"))
     return counts.join(docs, "word").select(doc_col, "word", "count", "docs", weight.alias("weight"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.timecols import micros
 from roadwatch.operators import text as tx
-from roadwatch.operators.ordering import running_count
-from roadwatch.plans.reports import arrival_second
+from roadwatch.operators.ordering import in_row_buckets, running_count
 from roadwatch.session import run_dir
 from roadwatch.sources.tables import text_lines
 
@@ -46,14 +45,22 @@ def word_count_by_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per occurrence, the running count of its word in arrival order.
 
-    Arrival order is received_at, then line_id, then position. Counts are
-    numbered per word in one-second buckets of arrival, so a frequent word is
-    spread over many tasks.
+    Arrival order is received_at, then line_id, then position.
     """
-    toks = _tokens(spark, tables_dir, ["received_at", "line_id"]).withColumn("_us", micros(F.col("received_at")))
-    counted = running_count(toks.select("word", "_us", "line_id", "position"), ["word"],
-                            ["_us", "line_id", "position"], arrival_second(F.col("_us")))
-    return counted.select("line_id", "position", "word", "count")
+    return running_words(text_lines(spark, tables_dir)).select("line_id", "position", "word", "count")
+
+
+def running_words(lines: DataFrame) -> DataFrame:
+    """The words of ``lines`` with their running count in arrival order.
+
+    Resent lines are first made one row with a count. The lines are then dealt
+    into ranges of the arrival order with equally many lines, and each word is
+    numbered per range, so a frequent word is spread over many tasks even
+    where all lines arrive in the same second.
+    """
+    arrived = lines.groupBy(micros(F.col("received_at")).alias("_us"), "line_id", "text").agg(F.count(F.lit(1)).alias("_copies"))
+    words = tx.tokens(in_row_buckets(arrived, ["_us", "line_id"], "_range"), keep=["_us", "line_id", "_range", "_copies"])
+    return running_count(words, ["word"], ["_us", "line_id", "position"], F.col("_range"), copies="_copies")
 
 
 def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators import text as tx
 from roadwatch.operators.ordering import running_count
+from roadwatch.schema import TEXT_LINES_SCHEMA
 
 TIMETABLE = [
     "The bus, the tram and the night bus:--",
@@ -56,3 +57,41 @@ def test_running_count_matches_brute_force(spark):
         seen[row[0]] = seen.get(row[0], 0) + 1
         expected.append((row[0], row[1], row[2], row[3], seen[row[0]]))
     assert got_rows == sorted(expected)
+
+
+def test_running_count_spreads_one_second_over_tasks(spark):
+    """All lines arrive in the same second, and one word is in each of them."""
+    from datetime import datetime, timezone
+
+    from roadwatch.operators.ordering import in_row_buckets
+    from roadwatch.plans.words import running_words
+
+    now = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    rows = [(i, 1, i, now, "road ice road" if i % 2 else f"road w{i}") for i in range(2000)]
+    lines = spark.createDataFrame(rows + rows[:7], TEXT_LINES_SCHEMA)
+    ranges = in_row_buckets(lines, ["received_at", "line_id"], buckets=8).groupBy("bucket").count().collect()
+    assert len(ranges) == 8 and max(r["count"] for r in ranges) < 600
+    got = running_words(lines).where("word = 'road'").orderBy("line_id", "position", "count").collect()
+    assert [r["count"] for r in got] == list(range(1, 3011))
+
+
+def test_frequent_word_doesnt_join_in_one_task(spark):
+    """The word's rows are split although all have the same key."""
+    from roadwatch.operators.text import word_weights
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        words = F.when(F.col("id") % 4 > 0, "road").otherwise(F.concat(F.lit("w"), "id"))
+        counts = spark.range(0, 200_000, 1, 8).select(F.col("id").alias("doc_id"), words.alias("word"), F.lit(1).cast("long").alias("count"))
+        weights = word_weights(counts)
+        assert weights.where("word = 'road'").agg(F.min("docs")).first()[0] == 150_000
+        weights.collect()
+        plan = weights._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan, plan
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
