@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import telematics as tm
+from roadwatch.operators.section import section_crossings
 from roadwatch.plans.reports import FINE_SCHEMA
 from roadwatch.session import run_dir
 from roadwatch.sinks.files import read_csv_folder, write_csv
@@ -41,3 +42,8 @@ def average_speed_fines_trips(spark: SparkSession, tables_dir: str) -> DataFrame
 def zone_average_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measured average zone speed per vehicle seen at both ends."""
     return tm.zone_average_speed(position_reports(spark, tables_dir))
+
+
+def section_control(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crossings of the control zone timed from end to end, and which were too fast."""
+    return section_crossings(position_reports(spark, tables_dir))
