@@ -29,3 +29,12 @@ def repeat_rows(df: DataFrame, count_col: str, index_col: str = "_i", chunk: int
     hi = F.least(n, (F.col("_chunk") + 1) * chunk)
     spread = pieces.select(*cols, F.explode(F.sequence(lo, hi)).alias(index_col))
     return single.unionByName(spread)
+
+
+def repeat_in_place(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Emit each row ``count_col`` times, without that column and without a
+    shuffle, as streams need it; at most ``chunk`` copies are made at a time."""
+    cols = [c for c in df.columns if c != count_col]
+    n = F.col(count_col).cast("long")
+    pieces = df.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), n, F.lit(chunk).cast("long"))))
+    return pieces.withColumn("_i", F.explode(F.sequence("_from", F.least(n, F.col("_from") + chunk - 1)))).select(*cols)

@@ -15,6 +15,9 @@ running it again with the same checkpoint picks up files landed since.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +26,9 @@ from roadwatch.functions.timecols import micros
 from roadwatch.operators import telematics as tm
 from roadwatch.operators.ingest import judge_lines
 from roadwatch.operators.text import tokens
-from roadwatch.plans.reports import arrival_second
+from roadwatch.plans.reports import ALERT_SCHEMA, arrival_second
 from roadwatch.schema import (
-    ACCIDENT_REPORTS, LATE_SECONDS, LOCATION, POSITION_REPORTS_SCHEMA, REPORT_FIELDS, TRIP_GAP_SECONDS,
+    ACCIDENT_REPORTS, ACCIDENT_SECONDS, LATE_SECONDS, LOCATION, POSITION_REPORTS_SCHEMA, REPORT_FIELDS, TRIP_GAP_SECONDS,
     WINDOW_SECONDS, WINDOW_SLIDE_SECONDS, ZONE_FIRST_SEGMENT, ZONE_LAST_SEGMENT, ZONE_MIN_SECONDS,
 )
 from roadwatch.streaming.count_window import stream_count_windows
@@ -91,8 +94,11 @@ def start_report_lateness(spark: SparkSession, landing: str, out_dir: str, check
                             allowed, keep=[*REPORT_FIELDS, "received_at"], available_now=available_now)
 
 
-def on_time_reports(spark: SparkSession, lateness_dir: str, schema: T.StructType = ON_TIME_SCHEMA) -> DataFrame:
-    return report_stream(spark, f"{lateness_dir}/on_time", schema=schema)
+def on_time_reports(spark: SparkSession, lateness_dir: str, max_files: int | None = None,
+                    schema: T.StructType = ON_TIME_SCHEMA) -> DataFrame:
+    """The reports on time, as a stream; ``max_files`` caps the files per micro-batch, for
+    example after a downtime, and doesn't change any result."""
+    return report_stream(spark, f"{lateness_dir}/on_time", max_files, schema)
 
 
 # Windowed and stateful jobs over on-time reports
@@ -108,9 +114,10 @@ def sliding_speed_sums(reports: DataFrame, delay: int) -> DataFrame:
 
 
 def start_sliding_speed_sum(spark: SparkSession, lateness_dir: str, out: str, checkpoint: str,
-                            delay: int = watermark_delay(), available_now: bool = True):
+                            delay: int = watermark_delay(), available_now: bool = True,
+                            max_files: int | None = None):
     """Per vehicle and two-minute window every 30 s: last time and speed sum, as Parquet."""
-    return _start(sliding_speed_sums(on_time_reports(spark, lateness_dir), delay), "parquet", out, checkpoint,
+    return _start(sliding_speed_sums(on_time_reports(spark, lateness_dir, max_files), delay), "parquet", out, checkpoint,
                   available_now=available_now)
 
 
@@ -134,9 +141,10 @@ def sliding_alerts(reports: DataFrame, delay: int, reports_needed: int = ACCIDEN
 
 
 def start_accident_alerts(spark: SparkSession, lateness_dir: str, out: str, checkpoint: str,
-                          delay: int = watermark_delay(), available_now: bool = True):
+                          delay: int = watermark_delay(), available_now: bool = True,
+                          max_files: int | None = None):
     """Accident alerts from sliding two-minute windows, appended to a headerless CSV folder."""
-    return _start(sliding_alerts(on_time_reports(spark, lateness_dir), delay), "csv", out, checkpoint,
+    return _start(sliding_alerts(on_time_reports(spark, lateness_dir, max_files), delay), "csv", out, checkpoint,
                   available_now=available_now)
 
 
@@ -151,9 +159,10 @@ def count_window_alerts(reports: DataFrame, delay: int, reports_needed: int = AC
 
 
 def start_accident_alerts_count(spark: SparkSession, lateness_dir: str, out: str, checkpoint: str,
-                                delay: int = watermark_delay(), available_now: bool = True):
+                                delay: int = watermark_delay(), available_now: bool = True,
+                                max_files: int | None = None):
     """Accident alerts from per-vehicle, per-place count windows kept as state."""
-    return _start(count_window_alerts(on_time_reports(spark, lateness_dir), delay), "csv", out, checkpoint,
+    return _start(count_window_alerts(on_time_reports(spark, lateness_dir, max_files), delay), "csv", out, checkpoint,
                   available_now=available_now)
 
 
@@ -164,9 +173,10 @@ def count_windows(reports: DataFrame, delay: int, size: int = ACCIDENT_REPORTS)
 
 
 def start_count_window(spark: SparkSession, lateness_dir: str, out: str, checkpoint: str,
-                       delay: int = watermark_delay(), available_now: bool = True):
+                       delay: int = watermark_delay(), available_now: bool = True,
+                       max_files: int | None = None):
     """Count windows of the last four stopped reports per vehicle, as Parquet."""
-    return _start(count_windows(on_time_reports(spark, lateness_dir), delay), "parquet", out, checkpoint,
+    return _start(count_windows(on_time_reports(spark, lateness_dir, max_files), delay), "parquet", out, checkpoint,
                   available_now=available_now)
 
 
@@ -185,9 +195,10 @@ def zone_sessions(reports: DataFrame, delay: int, gap: int = TRIP_GAP_SECONDS) -
 
 
 def start_zone_trips(spark: SparkSession, lateness_dir: str, out: str, checkpoint: str,
-                     delay: int = watermark_delay(), available_now: bool = True):
+                     delay: int = watermark_delay(), available_now: bool = True,
+                     max_files: int | None = None):
     """Zone crossings closed after a 120 s gap, as Parquet."""
-    return _start(zone_sessions(on_time_reports(spark, lateness_dir), delay), "parquet", out, checkpoint,
+    return _start(zone_sessions(on_time_reports(spark, lateness_dir, max_files), delay), "parquet", out, checkpoint,
                   available_now=available_now)
 
 
@@ -198,12 +209,61 @@ def trip_fines(reports: DataFrame, delay: int, min_seconds: int = ZONE_MIN_SECON
 
 
 def start_average_speed_fines(spark: SparkSession, lateness_dir: str, out: str, checkpoint: str,
-                              delay: int = watermark_delay(), available_now: bool = True):
+                              delay: int = watermark_delay(), available_now: bool = True,
+                              max_files: int | None = None):
     """Average-speed fines per crossing, appended to a headerless CSV folder once it has ended."""
-    return _start(trip_fines(on_time_reports(spark, lateness_dir), delay), "csv", out, checkpoint,
+    return _start(trip_fines(on_time_reports(spark, lateness_dir, max_files), delay), "csv", out, checkpoint,
                   available_now=available_now)
 
 
+# Streams behind others
+
+def clean_reports(reports: DataFrame, delay: int) -> DataFrame:
+    """Each distinct report once, with the arrival of its first copy.
+
+    A report is given out once no copy of it can be on time any more, and is
+    forgotten then. Copies agree in all eight fields, nulls included.
+    """
+    return _timed(reports, delay).groupBy("event_time", *REPORT_FIELDS).agg(F.min("received_at").alias("received_at")).drop("event_time")
+
+
+def start_clean_reports(spark: SparkSession, lateness_dir: str, out: str, checkpoint: str,
+                        delay: int = watermark_delay(), available_now: bool = True,
+                        max_files: int | None = None):
+    """On-time reports without resent ones, as Parquet."""
+    return _start(clean_reports(on_time_reports(spark, lateness_dir, max_files), delay), "parquet", out, checkpoint,
+                  available_now=available_now)
+
+
+def alert_pairs(alerts: DataFrame, others: DataFrame, within: int = ACCIDENT_SECONDS) -> DataFrame:
+    """Pairs of vehicles with alerts at one place that share a second, each pair and place once.
+
+    Both arguments are streams of the same alerts, in order of ``time_end``
+    from batch to batch. As an alert lasts less than ``within`` s, it is kept
+    only that long; found pairs are remembered for good, so that none is
+    reported again.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        timed = df.withColumn("end", stream_time(F.col("time_end"))).withWatermark("end", "1 second")
+        timed = timed.dropDuplicates(["end", "time_start", "vid", *LOCATION])
+        return timed.select(*[F.col(c).alias(f"{c}_{name}") for c in [*LOCATION, "vid", "time_start", "time_end", "end"]])
+
+    same = [F.col(f"{c}_a") == F.col(f"{c}_b") for c in LOCATION]
+    meet = ((F.col("vid_a") < F.col("vid_b")) & (F.col("time_start_a") <= F.col("time_end_b")) & (F.col("time_start_b") <= F.col("time_end_a"))
+            & (F.col("end_b") >= F.col("end_a") - F.expr(f"INTERVAL {within} SECONDS"))
+            & (F.col("end_b") <= F.col("end_a") + F.expr(f"INTERVAL {within} SECONDS")))
+    pairs = side(alerts, "a").join(side(others, "b"), reduce(and_, same) & meet)
+    columns = [*[F.col(f"{c}_a").alias(c) for c in LOCATION], "vid_a", "vid_b"]
+    return pairs.select(*columns).dropDuplicates()
+
+
+def start_accident_pairs(spark: SparkSession, alerts_dir: str, out: str, checkpoint: str, available_now: bool = True):
+    """Pairs of vehicles stopped together, as Parquet, from the folder that ``start_accident_alerts_count`` fills."""
+    ensure_folder(spark, alerts_dir)
+    alerts, others = (spark.readStream.schema(ALERT_SCHEMA).csv(alerts_dir) for _ in range(2))
+    return _start(alert_pairs(alerts, others), "parquet", out, checkpoint, available_now=available_now)
+
+
 # Feed ingest
 
 def _judged_feed(batch: DataFrame) -> DataFrame:

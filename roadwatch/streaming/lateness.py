@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.ordering import flag_late
-from roadwatch.streaming.publish import ensure_folder, is_published, publish_parquet
+from roadwatch.streaming.publish import ensure_folder, is_published, publish_in_order, publish_parquet
+
+#: Reports in one file of those on time; later streams may take them file by file.
+ROWS_PER_FILE = 500_000
 
 
 def _carried_max(spark: SparkSession, progress: str, batch_id: int):
@@ -53,7 +56,7 @@ def split_late_batch(batch: DataFrame, batch_id: int, out_dir: str, order: list[
     )
     flagged = flagged.persist()
     try:
-        publish_parquet(flagged.where(~F.col("late")).select(*keep), f"{out_dir}/on_time", part)
+        publish_in_order(flagged.where(~F.col("late")), f"{out_dir}/on_time", part, order, keep, ROWS_PER_FILE)
         publish_parquet(flagged.where(F.col("late")).select(*keep, F.col("max_seen").cast("int").alias("max_seen")),
                         f"{out_dir}/late", part)
         # The running maximum after this batch, written straight from the batch.

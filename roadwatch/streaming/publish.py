@@ -11,6 +11,8 @@ attempt's folder stays under ``_staging``.
 
 from __future__ import annotations
 
+import math
+import time
 import uuid
 from collections.abc import Callable
 
@@ -52,6 +54,28 @@ def publish_parquet(df: DataFrame, base: str, part: str) -> None:
     publish(df.sparkSession, base, part, lambda path: df.write.mode("errorifexists").parquet(path))
 
 
+def publish_in_order(df: DataFrame, base: str, part: str, order: list[str], keep: list[str], rows_per_file: int) -> None:
+    """Publish ``keep`` of ``df`` as files that follow each other in ``order``, rows equal in it together.
+
+    A stream reads files by their modification time, so these rise with the
+    order, from the time the writing began. It may then take the files in
+    several batches and still sees rows in order.
+    """
+    spark = df.sparkSession
+
+    def write(path: str) -> None:
+        began = time.time_ns() // 1_000_000
+        files = max(1, math.ceil(df.count() / rows_per_file))
+        df.repartitionByRange(files, *order).select(*keep).write.mode("errorifexists").parquet(path)
+        written = list_files(spark, path, ".parquet")
+        took = time.time_ns() // 1_000_000 - began
+        for i, file in enumerate(written):
+            fs, p, _ = _fs(spark, file)
+            fs.setTimes(p, began + took * i // len(written), -1)
+
+    publish(spark, base, part, write)
+
+
 def move_file(spark: SparkSession, src: str, dst: str, mtime_ms: int | None = None) -> None:
     """Rename ``src`` to ``dst`` on any Hadoop file system, optionally setting
     its modification time (file stream sources read files in that order)."""

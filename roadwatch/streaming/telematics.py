@@ -22,20 +22,24 @@ from roadwatch.streaming import jobs
 OUTPUTS = ["speed_fines", "accident_alerts", "average_speed_fines"]
 
 
-def run_telematics_stream(spark: SparkSession, landing: str, out_dir: str, available_now: bool = True) -> list:
+def run_telematics_stream(spark: SparkSession, landing: str, out_dir: str, available_now: bool = True,
+                          max_files: int | None = None) -> list:
     """Run stage one, then the three output streams; return their queries.
 
+    ``max_files`` caps the files that each stream takes per micro-batch.
+
     With ``available_now=True`` each stage processes what has landed and
     stops before the next starts; otherwise all keep running.
     """
     lateness = f"{out_dir}/lateness"
-    first = jobs.start_feed_lateness(spark, landing, lateness, f"{out_dir}/chk/lateness", available_now=available_now)
+    first = jobs.start_feed_lateness(spark, landing, lateness, f"{out_dir}/chk/lateness", available_now=available_now,
+                                     max_files=max_files)
     if available_now:
         jobs.run(first)
     delay = jobs.watermark_delay()
 
     def reports() -> DataFrame:
-        return jobs.on_time_reports(spark, lateness, jobs.FEED_REPORT_SCHEMA)
+        return jobs.on_time_reports(spark, lateness, max_files, jobs.FEED_REPORT_SCHEMA)
 
     outputs = {
         "speed_fines": lambda: tm.speed_fines(reports()),

@@ -169,3 +169,66 @@ def test_windowed_job_starts_before_any_report(spark, scratch):
     jobs.run(jobs.start_report_lateness(spark, landing, out, f"{scratch}/chk_late"))
     jobs.run(jobs.start_sliding_speed_sum(spark, out, f"{scratch}/sums", f"{scratch}/chk"))
     assert spark.read.schema("vid int").parquet(f"{scratch}/sums").count() == 0
+
+
+def test_many_reports_in_a_second_take_one_entry(spark):
+    """Windows by counts equal those of single rows, and the state has one entry per second."""
+    import random
+
+    from roadwatch.streaming.count_window import _windows
+
+    rng = random.Random(3)
+    for size in (1, 2, 4):
+        seconds = [(t, rng.choice([1, 1, 2, 3, 4, 9])) for t in range(40)]
+        cut = rng.randrange(40)
+        first, recent = _windows([], seconds[:cut], size)
+        second, recent = _windows(recent, seconds[cut:], size)
+        got = [row[:3] for row in first + second for _ in range(row[3])]
+        times = [t for t, n in seconds for _ in range(n)]
+        assert got == [(t, min(i + 1, size), times[max(0, i + 1 - size)]) for i, t in enumerate(times)]
+        assert len(first + second) <= size * 40 and recent == (times[1 - size:] if size > 1 else [])
+
+
+def _stream_outputs(spark, folder, batches, max_files=None):
+    """Every windowed job's rows after each batch of reports has landed and all jobs have run."""
+    late = f"{folder}/late"
+    for i, rows in enumerate(batches):
+        land(spark, rows, POSITION_REPORTS_SCHEMA, f"{folder}/landing", i)
+        jobs.run(jobs.start_report_lateness(spark, f"{folder}/landing", late, f"{folder}/chk_late"))
+        jobs.run(jobs.start_clean_reports(spark, late, f"{folder}/clean", f"{folder}/chk_clean", max_files=max_files))
+        jobs.run(jobs.start_sliding_speed_sum(spark, late, f"{folder}/sums", f"{folder}/chk_sums", max_files=max_files))
+        jobs.run(jobs.start_accident_alerts_count(spark, late, f"{folder}/alerts", f"{folder}/chk_alerts", max_files=max_files))
+        jobs.run(jobs.start_accident_pairs(spark, f"{folder}/alerts", f"{folder}/pairs", f"{folder}/chk_pairs"))
+    rows = lambda name: sorted(map(str, spark.read.parquet(f"{folder}/{name}").collect()))
+    return {name: rows(name) for name in ("clean", "sums", "pairs")}
+
+
+def test_restarts_and_file_limits_change_nothing(spark, scratch, monkeypatch):
+    """The same reports as one backlog, as one taken file by file, and as they come."""
+    import random
+
+    from roadwatch.operators import telematics as tm
+    from roadwatch.streaming import lateness
+
+    rng = random.Random(5)
+    stops = [report(start + 30 * i, vid, 0, start + 30 * i, pos=pos) for vid in range(12)
+             for start, pos in [(rng.randrange(0, 900), rng.choice([100, 200]))] for i in range(rng.randrange(4, 12))]
+    moving = [report(t, 50, 60, t + rng.choice([0, 5, 20])) for t in range(0, 1500, 30)]
+    rows = sorted(stops + moving, key=lambda r: r[-1])
+    resent = [(*r[:8], rows[i + 9][8]) for i, r in enumerate(rows[:-9]) if i % 5 == 0]
+    rows = sorted(rows + resent, key=lambda r: r[-1])
+    end = [report(END, -1, None, 9000, seg=None, pos=None)]
+    whole = _stream_outputs(spark, f"{scratch}/whole", [rows + end])
+    monkeypatch.setattr(lateness, "ROWS_PER_FILE", 25)
+    assert _stream_outputs(spark, f"{scratch}/files", [rows + end], max_files=1) == whole
+    third = len(rows) // 3
+    cuts = [next(i for i in range(c, len(rows)) if rows[i][8] != rows[i - 1][8]) for c in (third, 2 * third)]
+    assert _stream_outputs(spark, f"{scratch}/parts", [rows[:cuts[0]], rows[cuts[0]:cuts[1]], rows[cuts[1]:] + end]) == whole
+
+    on_time = spark.read.parquet(f"{scratch}/whole/late/on_time").where("vid >= 0")
+    pairs = tm.accident_pairs(tm.accident_alerts(on_time))
+    assert whole["pairs"] and whole["pairs"] == sorted(map(str, pairs.select("xway", "dir", "seg", "pos", "vid_a", "vid_b").collect()))
+    fields = on_time.columns[:8]
+    first = on_time.groupBy(*fields).agg(F.min("received_at").alias("received_at"))
+    assert [r for r in whole["clean"] if "vid=-1" not in r] == sorted(map(str, first.collect()))
+    assert len(whole["clean"]) < on_time.count()
