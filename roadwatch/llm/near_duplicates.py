@@ -91,7 +91,7 @@ def block_values(hashes: np.ndarray, band: int, last: int) -> tuple[np.ndarray,
     return mixed(np.bitwise_xor.reduceat(hashes * np.uint64(0xD6E8FEB86659FD93), starts) ^ mixed(block[starts], 1000 + band), 103), blocks
 
 
-def meeting_values(hashes: np.ndarray) -> list[tuple[int, list[int]]]:
+def meeting_values(hashes: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """For each band of a set, its values there, and how many of them any similar set has too."""
     n, found = len(hashes), []
     for band, (first, last) in enumerate(bands((2 * n).bit_length()) if n else []):
@@ -107,23 +107,33 @@ def meeting_values(hashes: np.ndarray) -> list[tuple[int, list[int]]]:
                 full = (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
                 empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), full)
                 values = np.r_[values, mixed(empty, 2000 + band)]
-        found.append((max(1, common), values.view(np.int64).tolist()))
+        found.append((max(1, common), values.view(np.int64)))
     return found
 
 
-def summary(text: str) -> tuple[int, int, list[int], list[tuple[int, list[int]]]]:
+def summary(text: str) -> tuple[int, int, np.ndarray, list[tuple[int, np.ndarray]]]:
     """The size of a text's set, a hash of it, its parity sketch, and its meeting values."""
     hashes = shingles(text)
     bits = 64 * SKETCH_WORDS
     sketch = np.bincount((hashes >> np.uint64(5)).astype(np.int64) & (bits - 1), minlength=bits)
     value = int(np.bitwise_xor.reduce(mixed(hashes, 105)).view(np.int64)) if len(hashes) else 0
-    return len(hashes), value, np.packbits(sketch.astype(np.uint8) & 1).view(np.int64).tolist(), meeting_values(hashes)
+    return len(hashes), value, np.packbits(sketch.astype(np.uint8) & 1).view(np.int64), meeting_values(hashes)
+
+
+def lists(items: list, values: pa.Array) -> pa.ListArray:
+    """``values`` cut into lists as long as ``items``."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, items)]), pa.int32()), values)
 
 
 def summaries(texts: pa.Array) -> pa.Array:
-    return pa.array([summary(t) for t in texts.to_pylist()], type=pa.struct([
-        ("n", pa.int64()), ("value", pa.int64()), ("sketch", pa.list_(pa.int64())),
-        ("bands", pa.list_(pa.struct([("common", pa.int32()), ("values", pa.list_(pa.int64()))])))]))
+    """The summaries of a batch, as flat buffers: Python numbers would take several times the memory of the texts."""
+    sizes, values, sketches, bands = zip(*(summary(t.as_py()) for t in texts)) if len(texts) else ((), (), (), ())
+    flat = [band for in_text in bands for band in in_text]
+    join = lambda arrays: pa.array(np.concatenate([np.empty(0, np.int64), *arrays]))
+    in_band = pa.StructArray.from_arrays([pa.array([common for common, _ in flat], pa.int32()),
+                                          lists([v for _, v in flat], join([v for _, v in flat]))], ["common", "values"])
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(values, pa.int64()), lists(sketches, join(sketches)),
+                                       lists(bands, in_band)], ["n", "value", "sketch", "bands"])
 
 
 SUMMARY = "n long, value long, sketch array<long>, bands array<struct<common:int,values:array<long>>>"
@@ -149,8 +159,8 @@ def similar(a: Column, b: Column) -> Column:
     """Whether two texts are similar: their shingles compared one by one."""
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for x, y in zip(left.to_pylist(), right.to_pylist()):
-            x, y = shingles(x), shingles(y)
+        for x, y in zip(left, right):
+            x, y = shingles(x.as_py()), shingles(y.as_py())
             common = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * common >= PERCENT * (len(x) + len(y) - common))
         return pa.array(out, type=pa.bool_())
