@@ -11,7 +11,7 @@ from roadwatch.llm.texts import written
 def _hang_on_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     """Ties each node's neighbours (with ``both_ways``, the larger ones; else the smaller ones and itself) to the smallest of them."""
     near = links.union(links.select("b", "a")).toDF("a", "b") if both_ways else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    least = written(near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least-neighbours")
     tied = near.join(least, "a")
     if both_ways:
         found = tied.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

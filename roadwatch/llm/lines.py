@@ -32,6 +32,7 @@ class SortedRuns:
         self.spark = spark
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
+        self.paths: dict[str, str] = {}
 
     def tables(self) -> list[DataFrame]:
         return [self.spark.table(name) for level in self.levels for name in level]
@@ -43,8 +44,9 @@ class SortedRuns:
     def add(self, rows: DataFrame, level: int = 0) -> None:
         """``rows``, whose keys are new, become a run; a full level is merged into the next one."""
         name = f"line_run_{uuid.uuid4().hex}"
+        self.paths[name] = run_dir(self.spark, "line-run")
         (rows.repartition(self.buckets, "key").write.bucketBy(self.buckets, "key").sortBy("key")
-         .option("path", run_dir(self.spark, "line-run")).saveAsTable(name))
+         .option("path", self.paths[name]).saveAsTable(name))
         self.levels[level].append(name)
         if len(self.levels[level]) == FANOUT:
             if len(self.levels) == level + 1:
@@ -52,11 +54,18 @@ class SortedRuns:
             merged = reduce(DataFrame.union, [self.spark.table(n) for n in self.levels[level]])
             self.levels[level], done = [], self.levels[level]
             self.add(merged, level + 1)
-            for old in done:  # only the names: the files lie outside the catalog
-                self.spark.sql(f"DROP TABLE {old}")
+            self._forget(done)
 
-    def all(self) -> DataFrame:
-        return reduce(DataFrame.union, self.tables())
+    def _forget(self, names: list[str]) -> None:
+        for name in names:  # only the names: the files lie outside the catalog
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def close(self) -> DataFrame:
+        """All rows, as plain files: a join with them can split the rows of a frequent key, which buckets would keep together."""
+        names = [name for level in self.levels for name in level]
+        schema = self.spark.table(names[0]).schema
+        self._forget(names)
+        return self.spark.read.schema(schema).parquet(*(self.paths[name] for name in names))
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS, batches: int = BATCHES,
@@ -79,6 +88,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN
     lines = written(lines, "lines")
     repeated = (lines.select("key", "doc_id").dropna().distinct()  # first by both, so that no task gets all of a frequent line
                 .groupBy("key").count().filter(F.col("count") >= min_docs))
+    repeated = written(repeated.select("key"), "repeated-keys")
     steps = [i / batches for i in range(1, batches)]
     bounds = lines.agg(F.percentile_approx("doc_id", steps, 1000)).first()[0] if steps else []
     batch = reduce(lambda a, b: a + b, [F.when(F.col("doc_id") > b, 1).otherwise(0) for b in bounds or []], F.lit(0))
@@ -89,13 +99,13 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN
         here = found.filter(F.col("batch") == b).dropna(subset="doc_id").groupBy("key").agg(F.max("doc_id").alias("keeper"))
         runs.add(runs.unseen(here))
 
-    drops = (found.join(runs.all(), "key").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    drops = (found.join(runs.close(), "key").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
              .groupBy("doc_id", "row").agg(F.collect_set("pos").alias("dropped")))
-    rest, parts, dropped = (free_name(docs, n) for n in ("row", "parts", "dropped"))
-    drops = drops.select(F.col("doc_id").alias("of"), F.col("row").alias("of_row"), F.col("dropped").alias(dropped))
+    rest, parts, dropped, of, of_row = (free_name(docs, n) for n in ("row", "parts", "dropped", "of", "of_row"))
+    drops = drops.select(F.col("doc_id").alias(of), F.col("row").alias(of_row), F.col("dropped").alias(dropped))
     # The lines are an array before the join, so that the steps after it don't split the text for every line.
     split = docs.withColumns({rest: row, parts: F.split("text", "\n")}).drop("text")
-    same = split["doc_id"].eqNullSafe(drops["of"]) & (split[rest] == drops["of_row"])
+    same = split["doc_id"].eqNullSafe(drops[of]) & (split[rest] == drops[of_row])
     joined = split.join(drops.hint("shuffle_hash"), same, "left")
     n = F.when(F.col(parts).isNull(), 1).otherwise(F.size(parts))
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(dropped)), lambda i: F.get(F.col(parts), i))

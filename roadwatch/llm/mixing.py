@@ -99,11 +99,11 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]
     ends = (placed.join(last, [*tree, "bucket"]).withColumn("reached", reached)
             .groupBy(*tree).agg(F.first("bucket").alias("bucket"), F.max(F.when(F.expr("reached <= rest"), F.col("place"))).alias("place")))
     prefix = F.struct("full", "bucket", "place")
-    leaf = free_name(docs, "leaf")
+    leaf, leaf_key = free_name(docs, "leaf"), free_name(docs, "leaf_key")
     quota = written(quota.join(ends, tree, "left").select(F.concat_ws("\x00", *tree).alias("key"), prefix.alias(leaf)), "prefixes")
 
     key = F.concat_ws("\x00", *(label(c) for c in levels))
-    drawn = docs.join(quota.withColumnRenamed("key", f"{leaf}_key"), key == F.col(f"{leaf}_key"))
+    drawn = docs.join(quota.withColumnRenamed("key", leaf_key), key == F.col(leaf_key))
     here, end = place(F.col(leaf)["full"]), F.col(leaf)
     within = end["bucket"].isNull() | (bucket(here) < end["bucket"]) | F.coalesce((here <= end["place"]), F.lit(False))
     uses = F.col(leaf)["full"] + within.cast("int")

@@ -150,6 +150,7 @@ def meetings(sets: DataFrame) -> DataFrame:
             .select("id", "band", "in_band.common", F.explode("in_band.values").alias("value")))
     shared = (each.groupBy("value").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("sets"))
               .filter("least != most").select("value", "sets"))
+    shared = written(shared, "shared-values")  # so that the join can split the rows of a frequent value
     met = each.join(shared, "value").groupBy("id", "band", "common").agg(F.sort_array(F.collect_set(F.struct("sets", "value"))).alias("values"))
     return (met.filter(F.size("values") >= F.col("common"))
             .select("id", F.explode(F.slice("values", F.lit(1), F.size("values") - F.col("common") + 1)).alias("v")).select("id", "v.value"))
@@ -199,12 +200,13 @@ def still_open(met: DataFrame, groups: DataFrame) -> DataFrame:
     """``met`` where sets of several ``groups`` meet, with each set's group as ``part`` and the value's largest group as ``main``."""
     known = met.select("value", "id").join(groups, F.col("id") == F.col("node"), "left").select("value", "id", F.coalesce("component", "id").alias("part"))
     sizes = known.groupBy("value", "part").count().groupBy("value").agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts"))
-    return written(known.join(sizes.filter("parts > 1").drop("parts"), "value"), "open-meetings")
+    several = written(sizes.filter("parts > 1").drop("parts"), "open-values")
+    return written(known.join(several, "value"), "open-meetings")
 
 
 def with_centres(known: DataFrame, order: Column) -> DataFrame:
     """Pairs of each set and the first one by ``order`` that has the same value, where they aren't in the same group yet."""
-    centres = known.groupBy("value").agg(F.min_by(F.struct("id", "part"), order).alias("centre"))
+    centres = written(known.groupBy("value").agg(F.min_by(F.struct("id", "part"), order).alias("centre")), "centres")
     return (known.join(centres, "value").filter("part != centre.part")
             .select(F.greatest("id", "centre.id").alias("a"), F.least("id", "centre.id").alias("b")).distinct())
 

@@ -31,13 +31,14 @@ def test_lines_match_direct_count(spark):
     pool = ["", " ", "short", "Éa line of text", "éa line of text", "A Line Of Text", " a line of text\t", "another line\r", "x" * 12, "X" * 12]
     rows = [(i, "\n".join(rng.choice(pool) for _ in range(rng.randint(1, 9)))) for i in range(120)]
     rows += [(500, None), (501, ""), (502, "\n\n"), (503, "\n".join(f"line number {i}" for i in range(20000)))]
-    df = spark.createDataFrame([(*r, "-") for r in rows], "doc_id long, text string, row string")
+    df = spark.createDataFrame([(*r, "-", 1, 2) for r in rows], "doc_id long, text string, row string, of int, of_row int")
     for batches, min_docs in ((1, 5), (4, 5), (5, 60)):
         got = lines.dedup_lines(df, min_chars=8, min_docs=min_docs, batches=batches)
         assert got.columns == [*df.columns, "lines"]
         expected = direct(rows, 8, min_docs)
         found = {r.doc_id: (r["lines"].n_lines, r["lines"].n_dropped, r.text or "") for r in got.collect()}
         assert found == expected
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run")]
 
 
 def test_odd_rows(spark):
