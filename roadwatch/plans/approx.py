@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.operators import spans
+from roadwatch.session import written
 from roadwatch.sources.tables import position_reports
 
 # Relative standard error of the distinct-vehicle sketch (HyperLogLog++).
@@ -28,3 +30,8 @@ def approx_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = reports.groupBy("xway", "dir", "seg").agg(F.count(F.lit(1)).alias("reports"), q.alias("_q"))
     return agg.select("xway", "dir", "seg", "reports",
                       F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
+
+
+def vehicles_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per expressway between any two quarter-hours up to a day apart."""
+    return spans.vehicles_by_span(written(spans.quarter_sketches(position_reports(spark, tables_dir)), "quarter-sketches"))

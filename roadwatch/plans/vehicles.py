@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import telematics as tm
+from roadwatch.operators.tracks import shared_id_trips
 from roadwatch.sources.tables import position_reports
 
 
@@ -61,3 +62,8 @@ def segment_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lane_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports per lane class and the ramp share, per segment."""
     return tm.lane_usage(position_reports(spark, tables_dir))
+
+
+def unregistered_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of single vehicles among the reports that unregistered ones send under one id."""
+    return shared_id_trips(position_reports(spark, tables_dir))
