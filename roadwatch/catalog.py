@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.plans import accidents, approx, enforcement, ingest, jobs, reports, vehicles, words, zones
+from roadwatch.plans import accidents, approx, enforcement, history, ingest, jobs, reports, vehicles, words, zones
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [ingest, reports, vehicles, accidents, enforcement, zones, words, approx, jobs]
+_MODULES = [history, ingest, reports, vehicles, accidents, enforcement, zones, words, approx, jobs]
 _HELPERS = {"ingest_lines", "with_lateness", "arrival_second", "sort_spread", "sort_stationary_export",
             "run_telematics", "output_counts", "parse_text_feed"}
 

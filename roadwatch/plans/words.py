@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.timecols import micros
 from roadwatch.operators import text as tx
 from roadwatch.operators.ordering import in_row_buckets, running_count
-from roadwatch.session import run_dir
+from roadwatch.session import run_dir, written
 from roadwatch.sources.tables import text_lines
 
 # Relative standard error of the distinct-word sketch (HyperLogLog++): 2^15
@@ -117,3 +117,9 @@ def document_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = tx.word_count(tx.tokens(lines, keep=["doc_id"]), ["doc_id"])
     counts.write.parquet(out)
     return tx.word_weights(spark.read.schema(counts.schema).parquet(out))
+
+
+def word_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of neighbouring words that occur together far more often than by chance; resent lines count once."""
+    lines = text_lines(spark, tables_dir).select("line_id", "text").dropDuplicates(["line_id"])
+    return tx.phrases(written(tx.neighbours(lines), "word-pairs"))

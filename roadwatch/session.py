@@ -48,9 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unique(name: str) -> str:
+    """``name`` with a suffix that no other folder or file has."""
+    return f"{name}-{uuid.uuid4().hex[:16]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/roadwatch/{name}-{uuid.uuid4().hex[:16]}"
+    return f"{shared_dir(spark)}/roadwatch/{unique(name)}"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -27,12 +27,12 @@ def _fs(spark: SparkSession, path: str):
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` if missing, so streams reading it can start before the first batch."""
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = file_system(spark, path)
     fs.mkdirs(p)
 
 
 def is_published(spark: SparkSession, base: str, part: str) -> bool:
-    fs, p, _ = _fs(spark, f"{base}/{part}")
+    fs, p, _ = file_system(spark, f"{base}/{part}")
     return fs.exists(p)
 
 
@@ -42,7 +42,7 @@ def publish(spark: SparkSession, base: str, part: str, write: Callable[[str], No
     if is_published(spark, base, part):
         return
     staging = f"{base}/_staging/{part}-{uuid.uuid4().hex}"
-    fs, src, jvm = _fs(spark, staging)
+    fs, src, jvm = file_system(spark, staging)
     write(staging)
     dst = jvm.org.apache.hadoop.fs.Path(f"{base}/{part}")
     fs.mkdirs(dst.getParent())
@@ -70,7 +70,7 @@ def publish_in_order(df: DataFrame, base: str, part: str, order: list[str], keep
         written = list_files(spark, path, ".parquet")
         took = time.time_ns() // 1_000_000 - began
         for i, file in enumerate(written):
-            fs, p, _ = _fs(spark, file)
+            fs, p, _ = file_system(spark, file)
             fs.setTimes(p, began + took * i // len(written), -1)
 
     publish(spark, base, part, write)
@@ -79,7 +79,7 @@ def publish_in_order(df: DataFrame, base: str, part: str, order: list[str], keep
 def move_file(spark: SparkSession, src: str, dst: str, mtime_ms: int | None = None) -> None:
     """Rename ``src`` to ``dst`` on any Hadoop file system, optionally setting
     its modification time (file stream sources read files in that order)."""
-    fs, p, jvm = _fs(spark, src)
+    fs, p, jvm = file_system(spark, src)
     target = jvm.org.apache.hadoop.fs.Path(dst)
     fs.mkdirs(target.getParent())
     if not fs.rename(p, target):
@@ -90,5 +90,5 @@ def move_file(spark: SparkSession, src: str, dst: str, mtime_ms: int | None = No
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """Paths of the files directly in ``folder`` ending in ``suffix``, sorted."""
-    fs, p, _ = _fs(spark, folder)
+    fs, p, _ = file_system(spark, folder)
     return sorted(str(s.getPath()) for s in fs.listStatus(p) if str(s.getPath().getName()).endswith(suffix))

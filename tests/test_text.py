@@ -95,3 +95,17 @@ def test_frequent_word_doesnt_join_in_one_task(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_phrases_by_hand(spark):
+    """"night bus" is a phrase; "the" is before many words, and no pair with it is one."""
+    texts = ["night bus"] * 6 + [f"the w{i}" for i in range(40)] + ["the bus", "NIGHT, bus!", "alone", "", None]
+    pairs = tx.neighbours(spark.createDataFrame([(t,) for t in texts], "text string")).cache()
+    (row,) = tx.phrases(pairs).collect()
+    assert (row.first_word, row.second_word, row["count"]) == ("night", "bus", 7)
+    # Cells 7, 0, 1 and 40 of 48 pairs; expected are 7 * 8 / 48 and so on.
+    import math
+
+    want = 2 * (7 * math.log(7 * 48 / (7 * 8)) + 1 * math.log(1 * 48 / (41 * 8)) + 40 * math.log(40 * 48 / (41 * 40)))
+    assert abs(row.score - want) < 1e-9
+    assert tx.phrases(pairs.limit(0)).count() == 0
