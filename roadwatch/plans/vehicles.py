@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.operators import telematics as tm
+from roadwatch.operators import forecast
 from roadwatch.operators.tracks import shared_id_trips
+from roadwatch.session import written
 from roadwatch.sources.tables import position_reports
 
 
@@ -67,3 +70,16 @@ def lane_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unregistered_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips of single vehicles among the reports that unregistered ones send under one id."""
     return shared_id_trips(position_reports(spark, tables_dir))
+
+
+#: Travel times known by this time are learned from; later reports are forecast.
+FORECAST_FROM = 7200
+
+
+def travel_time_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each vehicle takes for its next five miles, forecast from the first two hours, and how long it took."""
+    times = written(forecast.travel_times(position_reports(spark, tables_dir)), "travel-times")
+    known = times.where(F.col("time_s").cast("long") + F.col("actual_seconds") < FORECAST_FROM)
+    learned = written(forecast.learn(known), "learned-times")
+    return forecast.forecast(times.where(F.col("time_s") >= FORECAST_FROM), learned).select(
+        "vid", "xway", "dir", "time_s", "predicted_seconds", "actual_seconds")
