@@ -1,16 +1,18 @@
 """Scores texts with an n-gram language model mixed by deleted interpolation.
 
-The model predicts characters, of which there are few kinds, so that all
-counts of four in a row fit a table of fixed size whatever the corpus holds.
-Maximum-likelihood estimates from contexts of three, two, one and no
-characters are mixed; the weights depend on how often the longest context was
-seen, and expectation-maximisation learns them on counts from documents that
-were kept apart. A count of all words gives a plain unigram score besides.
+All pairs of neighbouring words are counted over the whole corpus, in a table
+that grows with it. The chance of a word is mixed from its share after the word
+before it, its share of all words, and equal chances; the weights depend on how
+often the word before was seen, and expectation-maximisation learns them on
+documents that were kept apart. The most frequent words have an identity of
+their own in pairs. All others are one class there, and each has its own share
+of that class. A count of all words gives a plain score by single words besides.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,95 +22,66 @@ from xxhash import xxh3_64_intdigest
 
 from roadwatch.llm.texts import free_name, written
 
-ORDER = 4
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: The kind of each byte: a letter, word space, text end, digit, full stop, comma, other ASCII, or one of 16 kinds beyond it.
-KIND = np.array([b - 97 if 97 <= b <= 122 else 26 if b == 32 else 27 if b == 10 else 28 if 48 <= b <= 57 else 29 if b == 46
-                 else 30 if b == 44 else 31 if b < 128 else 32 + b % 16 for b in range(256)], np.int64)
-KINDS = 48
-CELLS = KINDS ** ORDER
 END = b"\n"
 #: Folds of 7: one is scored only, one teaches the mixture weights, the others fill the estimates.
 FOLDS, SCORED, WEIGHTS = 7, 2, 3
-#: Words whose counts every task gets; the rest, however many, are joined.
-HEAD_WORDS = 1 << 16
-#: Characters, and distinct words, after which a task hands on its counts.
-FLUSH_CHARS, FLUSH_WORDS = 4_000_000, 1_000_000
+#: A pair is one number: the number of the word before it, then that of the word, in as many bits. Rarer words are number 0.
+BITS = 20
+#: Words with a number, and pairs, whose counts every task gets; the rest, however many, are joined.
+HEAD_WORDS, HEAD_PAIRS = (1 << BITS) - 1, 1 << 21
+#: Words, and distinct words, after which a task hands on its counts.
+FLUSH_PAIRS, FLUSH_WORDS = 4_000_000, 1_000_000
 
 
 def tokens(text: str) -> list[bytes]:
     return [*text.encode().translate(_LOWER).split(), END]
 
 
-def grams(text: bytes) -> np.ndarray:
-    """The cell of each character with the three before it; a text begins after an end."""
-    kinds = np.concatenate([np.full(ORDER - 1, KIND[10]), KIND[np.frombuffer(text, np.uint8)]])
-    n = len(kinds) - ORDER + 1
-    cell = np.zeros(n, np.int64)
-    for i in range(ORDER):
-        cell = cell * KINDS + kinds[i:i + n]
-    return cell
+def hashed(found) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64)
 
 
-def count(batches):
-    """Rows of (what, key, n): word counts, and for the two kinds of training document counts of cells and bytes."""
-    words: dict[bytes, int] = {}
-    texts: dict[bool, list[bytes]] = {False: [], True: []}
+def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether each is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
-    def rows(what, keys, n):
-        return pa.record_batch([pa.array([what] * len(keys), pa.string()), pa.array(keys, pa.int64()), pa.array(n, pa.int64())], names=["what", "key", "n"])
 
-    def flush():
-        keys = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-        yield rows("word", keys, np.fromiter(words.values(), np.int64, len(words)))
-        words.clear()
-        for apart, kept in texts.items():
-            if kept:
-                found = np.bincount(np.concatenate([grams(t) for t in kept]), minlength=CELLS)
-                cells = np.flatnonzero(found)
-                yield rows("apart" if apart else "cell", cells, found[cells])
-                found = np.bincount(np.frombuffer(b"".join(kept), np.uint8), minlength=256)
-                yield rows("byte", np.arange(256), found)
-                kept.clear()
-
-    size = 0
-    for batch in batches:
-        for text, fold in zip(*(c.to_pylist() for c in batch.columns)):
-            found = tokens(text)
-            for w in found:
-                words[w] = words.get(w, 0) + 1
-            plain = b" ".join(found)
-            texts[fold == WEIGHTS].append(plain)
-            size += len(plain)
-            if size > FLUSH_CHARS or len(words) > FLUSH_WORDS:
-                yield from flush()
-                size = 0
-    yield from flush()
-
-
-def estimates(cells: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For the cells ``at``, one column of equal chances, then one for each length of context; an unseen context is as a shorter one."""
-    columns = [np.full(len(at), 1 / KINDS)]
-    for order in range(1, ORDER + 1):
-        joint = cells.reshape(-1, KINDS ** order).sum(axis=0)  # the last ``order`` characters
-        here = at % KINDS ** order
-        context = joint.reshape(-1, KINDS).sum(axis=1)[here // KINDS]
-        columns.append(np.where(context > 0, joint[here] / np.maximum(context, 1), columns[-1]))
-    return np.stack(columns, axis=1)
-
-
-def bucket(cells: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """How often the context was seen, as the number of binary digits."""
-    seen = cells.reshape(-1, KINDS).sum(axis=1)[at // KINDS]
-    return np.ceil(np.log2(seen + 1)).astype(np.int64)
-
-
-def learn_weights(cells: np.ndarray, apart: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Mixture weights by bucket, from the counts ``apart``, which aren't in ``cells``."""
-    at = np.flatnonzero(apart)
-    chances, where, n = estimates(cells, at), bucket(cells, at), apart[at]
-    weights = np.full((64, ORDER + 1), 1 / (ORDER + 1))
-    for _ in range(rounds):
+def pairs(head: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each word of a text with the one before it; a text begins after an end. ``head``: sorted hashes of the numbered words."""
+    at, there = lookup(head, hashes)
+    numbers = np.where(there, at + 1, 0)
+    return np.roll(numbers, 1) << BITS | numbers  # the last word is the end
+
+
+@dataclass
+class Estimates:
+    """``n``: occurrences by word number. A word is as often before another as it occurs, as ends stand before texts."""
+
+    n: np.ndarray
+
+    def __post_init__(self):
+        self.share = self.n / max(self.n.sum(), 1)
+        self.bucket = np.ceil(np.log2(self.n + 1)).astype(np.uint8)  # how often a word was seen, in binary digits
+
+    def of(self, pairs: np.ndarray, seen: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The share of each pair, ``seen`` so often, after its first word, and that of its second word among all."""
+        before, single = self.n[pairs >> BITS], self.share[pairs & (1 << BITS) - 1]
+        return np.where(before > 0, seen / np.maximum(before, 1), single), single
+
+    def logs(self, weights: np.ndarray, pairs: np.ndarray, seen: np.ndarray | int) -> np.ndarray:
+        """log10 of the mixed chance of the second words."""
+        (after, single), w = self.of(pairs, seen), weights[self.bucket[pairs >> BITS]]
+        return np.log10(w[:, 0] * after + w[:, 1] * single + w[:, 2] / len(self.n))
+
+
+def learn_weights(chances: np.ndarray, where: np.ndarray, n: np.ndarray, steps: int = 30) -> np.ndarray:
+    """Mixture weights by bucket: ``n`` words seen in bucket ``where`` have these ``chances``, one column for each estimate."""
+    weights = np.full((64, chances.shape[1]), 1 / chances.shape[1])
+    for _ in range(steps):
         parts = chances * weights[where]
         parts *= (n / parts.sum(axis=1))[:, None]
         sums = np.stack([np.bincount(where, p, 64) for p in parts.T], axis=1) + 1e-3  # a little for each, as a bucket may be new
@@ -116,14 +89,82 @@ def learn_weights(cells: np.ndarray, apart: np.ndarray, rounds: int = 30) -> np.
     return weights
 
 
-def chances(cells: np.ndarray, apart: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each cell's last character after the others. The estimates then use all counts."""
-    weights, every = learn_weights(cells, apart), cells + apart
-    out = np.empty(CELLS, np.float32)
-    for start in range(0, CELLS, CELLS // KINDS):
-        at = np.arange(start, start + CELLS // KINDS)
-        out[at] = np.log10((estimates(every, at) * weights[bucket(every, at)]).sum(axis=1))
-    return out
+def count_words(batches):
+    """Rows of (key, n): the hash of a word and its occurrences."""
+    words: dict[bytes, int] = {}
+
+    def rows():
+        found = pa.record_batch([pa.array(hashed(words)), pa.array(words.values(), pa.int64())], names=["key", "n"])
+        words.clear()
+        return found
+
+    for batch in batches:
+        for text in batch["text"]:
+            for w in tokens(text.as_py()):
+                words[w] = words.get(w, 0) + 1
+            if len(words) > FLUSH_WORDS:
+                yield rows()
+    yield rows()
+
+
+def pair_counter(head):
+    """Counts pairs as rows of (key, n, apart); ``apart`` are those in documents that teach the weights."""
+
+    def count(batches):
+        kept: dict[bool, list[np.ndarray]] = {False: [], True: []}
+
+        def rows():
+            for apart, found in kept.items():
+                if found:
+                    keys, n = np.unique(np.concatenate(found), return_counts=True)
+                    yield pa.record_batch([pa.array(keys), pa.array(n), pa.array(n * apart)], names=["key", "n", "apart"])
+                    found.clear()
+
+        size = 0
+        for batch in batches:
+            for text, fold in zip(batch["text"], batch["fold"].to_pylist()):
+                found = pairs(head.value, hashed(tokens(text.as_py())))
+                kept[fold == WEIGHTS].append(found)
+                size += len(found)
+                if size > FLUSH_PAIRS:
+                    yield from rows()
+                    size = 0
+        yield from rows()
+
+    return count
+
+
+def split_frequent(counts: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the highest ``n``, ``most`` at the most, and all others."""
+    level = F.floor(F.log2("n") * 64)
+    lowest, total = 1 << 20, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # some thousand at the most
+        total += row["count"]
+        if total > most:
+            break
+        lowest = row["level"]
+    return counts.filter(level >= lowest), counts.filter(level < lowest)
+
+
+def mixture(counts: DataFrame, size: int) -> tuple[Estimates, np.ndarray]:
+    """The estimates from all pairs, and the weights learned on those set apart. ``size``: how many numbers words have."""
+    found = counts.groupBy(F.col("key").bitwiseAND((1 << BITS) - 1).alias("word")).agg(F.sum("n").alias("n"), F.sum("apart").alias("apart")).toArrow()
+    n, apart = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    n[found["word"].to_numpy()], apart[found["word"].to_numpy()] = found["n"].to_numpy(), found["apart"].to_numpy()
+    shared = counts.sparkSession.sparkContext.broadcast(Estimates(n - apart))
+
+    def rounded(key: pa.Array, seen: pa.Array) -> pa.Array:
+        """Bucket and both chances, these to quarters of a binary digit, so that there are few different rows."""
+        key = key.to_numpy()
+        with np.errstate(divide="ignore"):
+            after, single = (np.minimum(np.rint(-4 * np.log2(p)), 65535).astype(np.int64) for p in shared.value.of(key, seen.to_numpy()))
+        return pa.array(shared.value.bucket[key >> BITS].astype(np.int64) << 32 | after << 16 | single)
+
+    case = F.arrow_udf(rounded, "long")("key", F.col("n") - F.col("apart"))
+    cases = counts.filter("apart > 0").select(case.alias("case"), "apart").groupBy("case").agg(F.sum("apart").alias("n")).toArrow()
+    case = cases["case"].to_numpy()
+    chances = np.stack([2.0 ** (-(case >> 16 & 65535) / 4), 2.0 ** (-(case & 65535) / 4), np.full(len(case), 1 / size)], axis=1)
+    return Estimates(n), learn_weights(chances, case >> 32, cases["n"].to_numpy())
 
 
 def score_texts(docs: DataFrame, into: str = "score") -> DataFrame:
@@ -133,49 +174,67 @@ def score_texts(docs: DataFrame, into: str = "score") -> DataFrame:
     ``n_tokens`` and ``n_known``: its words and end, and those of them in
     training; ``train_tokens``: all tokens there; ``base``: log10 of the text's
     probability by single words, one added to every count; ``model``: by the
-    mixed characters. A null text is an empty one. Rows without an id are in
+    mixed pairs. A null text is an empty one. Rows without an id are in
     training. Other columns are kept; one already named ``into`` is replaced.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit("")).alias("text")
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS, F.lit(0)).cast("int")
     training = docs.select(text, fold.alias("fold")).filter(F.col("fold") != SCORED)
-    counts = written(training.mapInArrow(count, "what string, key long, n long").groupBy("what", "key").agg(F.sum("n").alias("n")), "counts", "what")
-    words = counts.filter("what = 'word'").select("key", "n")
+    words = written(training.select("text").mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
     n_train, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    def table(what: str, size: int) -> np.ndarray:
-        found = counts.filter(F.col("what") == what).select("key", "n").toArrow()
-        out = np.zeros(size, np.int64)
-        out[found["key"].to_numpy()] = found["n"].to_numpy()
-        return out
-
-    of_byte = table("byte", 256) + 1
-    within = np.log10(of_byte / np.bincount(KIND, of_byte, KINDS)[KIND])
-    head = words.orderBy(F.desc("n"), "key").limit(HEAD_WORDS).toArrow().sort_by("key")
-    shared = spark.sparkContext.broadcast((chances(table("cell", CELLS), table("apart", CELLS)), within, head["key"].to_numpy(), head["n"].to_numpy()))
-    total = math.log10(n_train + n_words + 1)
+    head, rare = split_frequent(words, HEAD_WORDS)
+    head = head.toArrow().sort_by("key")
+    keys, n = head["key"].to_numpy(), head["n"].to_numpy()
+
+    numbered = spark.sparkContext.broadcast(keys)
+    counted = training.mapInArrow(pair_counter(numbered), "key long, n long, apart long")
+    counts = written(counted.groupBy("key").agg(F.sum("n").alias("n"), F.sum("apart").alias("apart")), "pairs")
+    estimates, weights = mixture(counts, len(keys) + 1)
+    model = spark.sparkContext.broadcast((estimates, weights))
+    often, seldom = split_frequent(counts.select("key", "n"), HEAD_PAIRS)
+    often = often.toArrow().sort_by("key")
+    gains = estimates.logs(weights, often["key"].to_numpy(), often["n"].to_numpy()) - estimates.logs(weights, often["key"].to_numpy(), 0)
+    shared = spark.sparkContext.broadcast((np.log10(n + 1), often["key"].to_numpy(), gains.astype(np.float32)))
 
     def score(texts: pa.Array) -> pa.Array:
-        model, within, keys, n = shared.value
-        logs, out = np.log10(n + 1), []
-        for text in texts.to_pylist():
-            found = tokens(text)
-            plain = b" ".join(found)
-            hashes = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64)
-            at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-            known = keys[at] == hashes if len(keys) else np.zeros(len(found), bool)
-            likely = float(model[grams(plain)].sum(dtype=np.float64) + within[np.frombuffer(plain, np.uint8)].sum())
-            out.append((len(found), int(known.sum()), float(logs[at[known]].sum()), likely, hashes[~known].tolist()))
-        return pa.array(out, type=pa.struct([("tokens", pa.int64()), ("known", pa.int64()), ("logs", pa.float64()), ("model", pa.float64()), ("rest", pa.list_(pa.int64()))]))
-
-    scored = F.arrow_udf(score, "tokens long, known long, logs double, model double, rest array<long>").asNondeterministic()(text)
+        """Sums over what each text has of the frequent words and pairs, as if its other pairs were new; then what is to be joined."""
+        (estimates, weights), (logs, frequent, gains) = model.value, shared.value
+        sums, rest = [], ([np.empty(0, np.int64)], [np.empty(0, np.int64)])
+        for text in texts:
+            hashes = hashed(tokens(text.as_py()))
+            at, known = lookup(numbered.value, hashes)
+            found = pairs(numbered.value, hashes)
+            where, there = lookup(frequent, found)
+            likely = estimates.logs(weights, found, 0).sum() + gains[where[there]].sum(dtype=np.float64)
+            sums.append((len(hashes), int(known.sum()), float(logs[at[known]].sum()), float(likely)))
+            rest[0].append(hashes[~known])
+            rest[1].append(found[~there])
+        lists = [pa.ListArray.from_arrays(np.cumsum([len(x) for x in r], dtype=np.int32), np.concatenate(r)) for r in rest]
+        columns = [pa.array(c, t) for c, t in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))] if sums else [
+            pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+        return pa.StructArray.from_arrays([*columns, *lists], ["tokens", "known", "logs", "model", "words", "pairs"])
+
+    def gain(key: pa.Array, n: pa.Array) -> pa.Array:
+        (estimates, weights), key = model.value, key.to_numpy()
+        return pa.array(estimates.logs(weights, key, n.to_numpy()) - estimates.logs(weights, key, 0))
+
+    schema = "tokens long, known long, logs double, model double, words array<long>, pairs array<long>"
+    scored = F.arrow_udf(score, schema).asNondeterministic()(text)
     others = F.struct(*(c for c in docs.columns if c not in ("text", into))).alias("doc")
     rows = written(docs.select(others, fold.alias("fold"), scored.alias("s"), F.monotonically_increasing_id().alias("row")), "scores")
-    rest = (rows.select("row", F.explode("s.rest").alias("key")).join(words, "key")
-            .groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
-    joined = rows.join(rest.withColumnRenamed("row", "of"), F.col("row") == F.col("of"), "left")
-    number = lambda name: F.col(f"s.{name}") + F.coalesce(name, F.lit(0))
-    result = F.struct((F.col("fold") == SCORED).alias("held_out"), F.col("s.tokens").alias("n_tokens"), number("known").alias("n_known"),
-                      F.lit(n_train).cast("long").alias("train_tokens"), (number("logs") - F.col("s.tokens") * total).alias("base"), F.col("s.model").alias("model"))
+    of_words = (rows.select("row", F.explode("s.words").alias("key")).join(rare, "key")
+                .select("row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("logs"), F.lit(0.0).alias("gain")))
+    of_pairs = (rows.select("row", F.explode("s.pairs").alias("key"))
+                .join(seldom.select("key", F.arrow_udf(gain, "double")("key", "n").alias("gain")), "key")
+                .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("logs"), "gain"))
+    rest = of_words.union(of_pairs).groupBy(F.col("row").alias("of")).agg(*(F.sum(c).alias(c) for c in ("known", "logs", "gain")))
+    joined = rows.join(rest, F.col("row") == F.col("of"), "left")
+    of_rest = lambda name: F.coalesce(name, F.lit(0))
+    total, n_rare = math.log10(n_train + n_words + 1), n_train - int(n.sum()) + n_words - len(n) + 1
+    # A rare word has its own share of their class, one added to every count.
+    model_score = F.col("s.model") + of_rest("gain") + of_rest("logs") - (F.col("s.tokens") - F.col("s.known")) * math.log10(n_rare)
+    result = F.struct((F.col("fold") == SCORED).alias("held_out"), F.col("s.tokens").alias("n_tokens"), (F.col("s.known") + of_rest("known")).alias("n_known"),
+                      F.lit(n_train).cast("long").alias("train_tokens"), (F.col("s.logs") + of_rest("logs") - F.col("s.tokens") * total).alias("base"),
+                      model_score.alias("model"))
     return joined.select("doc", result.alias(free := free_name(docs, "scored"))).select("doc.*", free).withColumnRenamed(free, into)
