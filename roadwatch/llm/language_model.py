@@ -29,9 +29,9 @@ FOLDS, SCORED, WEIGHTS = 7, 2, 3
 #: A pair is one number: the number of the word before it, then that of the word, in as many bits. Rarer words are number 0.
 BITS = 20
 #: Words with a number, and pairs, whose counts every task gets; the rest, however many, are joined.
-HEAD_WORDS, HEAD_PAIRS = (1 << BITS) - 1, 1 << 21
-#: Words, and distinct words, after which a task hands on its counts.
-FLUSH_PAIRS, FLUSH_WORDS = 4_000_000, 1_000_000
+HEAD_WORDS, HEAD_PAIRS = (1 << BITS) - 1, 1 << 22
+#: Pairs, and distinct words, after which a task hands on its counts; words scored at a time.
+FLUSH_PAIRS, FLUSH_WORDS, SCORED_WORDS = 4_000_000, 1_000_000, 1_000_000
 
 
 def tokens(text: str) -> list[bytes]:
@@ -44,17 +44,21 @@ def hashed(found) -> np.ndarray:
 
 def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``wanted`` in the sorted ``keys``, and whether each is there."""
+    at = np.zeros(len(wanted), np.int64)
     if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return at, np.zeros(len(wanted), bool)
+    order = np.argsort(wanted)  # searched in order, neighbours in ``keys`` are still in the processor's cache
+    at[order] = np.minimum(np.searchsorted(keys, wanted[order]), len(keys) - 1)
     return at, keys[at] == wanted
 
 
-def pairs(head: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Each word of a text with the one before it; a text begins after an end. ``head``: sorted hashes of the numbered words."""
-    at, there = lookup(head, hashes)
+def pairs(at: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Each word of some texts with the one before it, by their places among the numbered words.
+
+    A text begins after an end, which is also the last word of the text before it.
+    """
     numbers = np.where(there, at + 1, 0)
-    return np.roll(numbers, 1) << BITS | numbers  # the last word is the end
+    return np.roll(numbers, 1) << BITS | numbers
 
 
 @dataclass
@@ -72,10 +76,25 @@ class Estimates:
         before, single = self.n[pairs >> BITS], self.share[pairs & (1 << BITS) - 1]
         return np.where(before > 0, seen / np.maximum(before, 1), single), single
 
-    def logs(self, weights: np.ndarray, pairs: np.ndarray, seen: np.ndarray | int) -> np.ndarray:
-        """log10 of the mixed chance of the second words."""
-        (after, single), w = self.of(pairs, seen), weights[self.bucket[pairs >> BITS]]
-        return np.log10(w[:, 0] * after + w[:, 1] * single + w[:, 2] / len(self.n))
+
+
+@dataclass
+class Mixture:
+    """The mixed chances, as three factors for each first word: of a pair's count, of the second word's share, and of one."""
+
+    factors: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def of(cls, estimates: Estimates, weights: np.ndarray) -> Mixture:
+        w, n = weights[estimates.bucket], estimates.n
+        factors = [np.where(n > 0, w[:, 0] / np.maximum(n, 1), 0), w[:, 1] + np.where(n > 0, 0, w[:, 0]), w[:, 2] / len(n)]
+        return cls(np.stack(factors, axis=1).astype(np.float32), estimates.share.astype(np.float32))
+
+    def logs(self, pairs: np.ndarray, seen: np.ndarray | int) -> np.ndarray:
+        """log10 of the chance of the second word in each pair, ``seen`` so often."""
+        f = self.factors[pairs >> BITS]
+        return np.log10(f[:, 0] * seen + f[:, 1] * self.share[pairs & (1 << BITS) - 1] + f[:, 2])
 
 
 def learn_weights(chances: np.ndarray, where: np.ndarray, n: np.ndarray, steps: int = 30) -> np.ndarray:
@@ -108,23 +127,23 @@ def count_words(batches):
 
 
 def pair_counter(head):
-    """Counts pairs as rows of (key, n, apart); ``apart`` are those in documents that teach the weights."""
+    """Counts pairs as rows of (key, n, apart, scored): in training, of these in documents that teach the weights, in others."""
 
     def count(batches):
-        kept: dict[bool, list[np.ndarray]] = {False: [], True: []}
+        kept: dict[int, list[np.ndarray]] = {}
 
         def rows():
-            for apart, found in kept.items():
-                if found:
-                    keys, n = np.unique(np.concatenate(found), return_counts=True)
-                    yield pa.record_batch([pa.array(keys), pa.array(n), pa.array(n * apart)], names=["key", "n", "apart"])
-                    found.clear()
+            for fold, found in kept.items():
+                keys, n = np.unique(pairs(*lookup(head.value, np.concatenate(found))), return_counts=True)
+                columns = keys, n * (fold != SCORED), n * (fold == WEIGHTS), n * (fold == SCORED)
+                yield pa.record_batch([pa.array(c) for c in columns], names=["key", "n", "apart", "scored"])
+            kept.clear()
 
         size = 0
         for batch in batches:
             for text, fold in zip(batch["text"], batch["fold"].to_pylist()):
-                found = pairs(head.value, hashed(tokens(text.as_py())))
-                kept[fold == WEIGHTS].append(found)
+                found = hashed(tokens(text.as_py()))
+                kept.setdefault(fold if fold in (SCORED, WEIGHTS) else 0, []).append(found)
                 size += len(found)
                 if size > FLUSH_PAIRS:
                     yield from rows()
@@ -136,7 +155,7 @@ def pair_counter(head):
 
 def split_frequent(counts: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
     """The rows with the highest ``n``, ``most`` at the most, and all others."""
-    level = F.floor(F.log2("n") * 64)
+    level = F.floor(F.log2(F.col("n") + 1) * 64)
     lowest, total = 1 << 20, 0
     for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # some thousand at the most
         total += row["count"]
@@ -146,8 +165,8 @@ def split_frequent(counts: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
     return counts.filter(level >= lowest), counts.filter(level < lowest)
 
 
-def mixture(counts: DataFrame, size: int) -> tuple[Estimates, np.ndarray]:
-    """The estimates from all pairs, and the weights learned on those set apart. ``size``: how many numbers words have."""
+def learn(counts: DataFrame, size: int) -> Mixture:
+    """Estimates from all pairs in training, mixed by weights that are learned on those set apart. ``size``: how many numbers words have."""
     found = counts.groupBy(F.col("key").bitwiseAND((1 << BITS) - 1).alias("word")).agg(F.sum("n").alias("n"), F.sum("apart").alias("apart")).toArrow()
     n, apart = np.zeros(size, np.int64), np.zeros(size, np.int64)
     n[found["word"].to_numpy()], apart[found["word"].to_numpy()] = found["n"].to_numpy(), found["apart"].to_numpy()
@@ -164,7 +183,7 @@ def mixture(counts: DataFrame, size: int) -> tuple[Estimates, np.ndarray]:
     cases = counts.filter("apart > 0").select(case.alias("case"), "apart").groupBy("case").agg(F.sum("apart").alias("n")).toArrow()
     case = cases["case"].to_numpy()
     chances = np.stack([2.0 ** (-(case >> 16 & 65535) / 4), 2.0 ** (-(case & 65535) / 4), np.full(len(case), 1 / size)], axis=1)
-    return Estimates(n), learn_weights(chances, case >> 32, cases["n"].to_numpy())
+    return Mixture.of(Estimates(n), learn_weights(chances, case >> 32, cases["n"].to_numpy()))
 
 
 def score_texts(docs: DataFrame, into: str = "score") -> DataFrame:
@@ -180,60 +199,77 @@ def score_texts(docs: DataFrame, into: str = "score") -> DataFrame:
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit("")).alias("text")
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS, F.lit(0)).cast("int")
-    training = docs.select(text, fold.alias("fold")).filter(F.col("fold") != SCORED)
-    words = written(training.select("text").mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
+    texts = docs.select(text, fold.alias("fold"))
+    counted = texts.filter(F.col("fold") != SCORED).select("text").mapInArrow(count_words, "key long, n long")
+    words = written(counted.groupBy("key").agg(F.sum("n").alias("n")), "words")
     n_train, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     head, rare = split_frequent(words, HEAD_WORDS)
     head = head.toArrow().sort_by("key")
-    keys, n = head["key"].to_numpy(), head["n"].to_numpy()
-
-    numbered = spark.sparkContext.broadcast(keys)
-    counted = training.mapInArrow(pair_counter(numbered), "key long, n long, apart long")
-    counts = written(counted.groupBy("key").agg(F.sum("n").alias("n"), F.sum("apart").alias("apart")), "pairs")
-    estimates, weights = mixture(counts, len(keys) + 1)
-    model = spark.sparkContext.broadcast((estimates, weights))
-    often, seldom = split_frequent(counts.select("key", "n"), HEAD_PAIRS)
+    n = head["n"].to_numpy()
+
+    numbered = spark.sparkContext.broadcast(head["key"].to_numpy())
+    counted = texts.mapInArrow(pair_counter(numbered), "key long, n long, apart long, scored long")
+    counts = written(counted.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("n", "apart", "scored"))), "pairs", codec="zstd")
+    mixture = learn(counts, len(n) + 1)
+    # A pair that occurs only once needs no look-up: the text that holds it knows whether that one place is in training.
+    often, seldom = split_frequent(counts.filter("n > 0 AND n + scored > 1").select("key", "n"), HEAD_PAIRS)
     often = often.toArrow().sort_by("key")
-    gains = estimates.logs(weights, often["key"].to_numpy(), often["n"].to_numpy()) - estimates.logs(weights, often["key"].to_numpy(), 0)
-    shared = spark.sparkContext.broadcast((np.log10(n + 1), often["key"].to_numpy(), gains.astype(np.float32)))
-
-    def score(texts: pa.Array) -> pa.Array:
-        """Sums over what each text has of the frequent words and pairs, as if its other pairs were new; then what is to be joined."""
-        (estimates, weights), (logs, frequent, gains) = model.value, shared.value
-        sums, rest = [], ([np.empty(0, np.int64)], [np.empty(0, np.int64)])
-        for text in texts:
-            hashes = hashed(tokens(text.as_py()))
-            at, known = lookup(numbered.value, hashes)
-            found = pairs(numbered.value, hashes)
-            where, there = lookup(frequent, found)
-            likely = estimates.logs(weights, found, 0).sum() + gains[where[there]].sum(dtype=np.float64)
-            sums.append((len(hashes), int(known.sum()), float(logs[at[known]].sum()), float(likely)))
-            rest[0].append(hashes[~known])
-            rest[1].append(found[~there])
-        lists = [pa.ListArray.from_arrays(np.cumsum([len(x) for x in r], dtype=np.int32), np.concatenate(r)) for r in rest]
-        columns = [pa.array(c, t) for c, t in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))] if sums else [
-            pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-        return pa.StructArray.from_arrays([*columns, *lists], ["tokens", "known", "logs", "model", "words", "pairs"])
-
-    def gain(key: pa.Array, n: pa.Array) -> pa.Array:
-        (estimates, weights), key = model.value, key.to_numpy()
-        return pa.array(estimates.logs(weights, key, n.to_numpy()) - estimates.logs(weights, key, 0))
+    often_logs = mixture.logs(often["key"].to_numpy(), often["n"].to_numpy()).astype(np.float32)
+    shared = spark.sparkContext.broadcast((mixture, np.log10(n + 1), often["key"].to_numpy(), often_logs))
+
+    def score_some(hashes: list[np.ndarray], seen: list[int]) -> pa.StructArray:
+        """Sums over what each text has of frequent words and pairs, as if its other pairs occurred only there; then what is to be joined."""
+        mixture, logs, frequent, frequent_logs = shared.value
+        sizes = np.array([len(h) for h in hashes])
+        of, hashes = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(hashes)
+        at, known = lookup(numbered.value, hashes)
+        found = pairs(at, known)
+        where, there = lookup(frequent, found)
+        likely = mixture.logs(found, np.repeat(seen, sizes))
+        likely[there] = frequent_logs[where[there]]
+        total = lambda of, values=None: np.bincount(of, values, len(sizes))
+        rest = [pa.ListArray.from_arrays(np.append(0, np.cumsum(total(of[left]))).astype(np.int32), keys[left])
+                for keys, left in ((hashes, ~known), (found, ~there))]
+        sums = sizes, total(of[known]), total(of[known], logs[at[known]]), total(of, likely)
+        return pa.StructArray.from_arrays([*map(pa.array, sums), *rest], fields=list(kind))
+
+    kind = pa.struct({"tokens": pa.int64(), "known": pa.int64(), "logs": pa.float64(), "model": pa.float64(),
+                      "words": pa.list_(pa.int64()), "pairs": pa.list_(pa.int64())})
+
+    def score(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        done, hashes, seen, size = [pa.array([], kind)], [], [], 0
+        for text, fold in zip(texts, folds.to_pylist()):
+            hashes.append(hashed(tokens(text.as_py())))
+            seen.append(int(fold != SCORED))
+            size += len(hashes[-1])
+            if size > SCORED_WORDS:
+                done.append(score_some(hashes, seen))
+                hashes, seen, size = [], [], 0
+        return pa.concat_arrays(done + [score_some(hashes, seen)] if hashes else done)
+
+    def gains(seen: int):
+        """How much likelier a pair is than one seen ``seen`` times."""
+        def gain(key: pa.Array, n: pa.Array) -> pa.Array:
+            mixture, key = shared.value[0], key.to_numpy()
+            return pa.array((mixture.logs(key, n.to_numpy()) - mixture.logs(key, seen)).astype(np.float64))
+        return F.arrow_udf(gain, "double")("key", "n")
 
     schema = "tokens long, known long, logs double, model double, words array<long>, pairs array<long>"
-    scored = F.arrow_udf(score, schema).asNondeterministic()(text)
+    scored = F.arrow_udf(score, schema).asNondeterministic()(text, fold)
     others = F.struct(*(c for c in docs.columns if c not in ("text", into))).alias("doc")
-    rows = written(docs.select(others, fold.alias("fold"), scored.alias("s"), F.monotonically_increasing_id().alias("row")), "scores")
+    rows = written(docs.select(others, fold.alias("fold"), scored.alias("s"), F.monotonically_increasing_id().alias("row")), "scores", codec="zstd")
     of_words = (rows.select("row", F.explode("s.words").alias("key")).join(rare, "key")
-                .select("row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("logs"), F.lit(0.0).alias("gain")))
+                .select("row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("logs"), F.lit(0.0).alias("new"), F.lit(0.0).alias("once")))
     of_pairs = (rows.select("row", F.explode("s.pairs").alias("key"))
-                .join(seldom.select("key", F.arrow_udf(gain, "double")("key", "n").alias("gain")), "key")
-                .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("logs"), "gain"))
-    rest = of_words.union(of_pairs).groupBy(F.col("row").alias("of")).agg(*(F.sum(c).alias(c) for c in ("known", "logs", "gain")))
+                .join(seldom.select("key", gains(0).alias("new"), gains(1).alias("once")), "key")
+                .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("logs"), "new", "once"))
+    rest = of_words.union(of_pairs).groupBy(F.col("row").alias("of")).agg(*(F.sum(c).alias(c) for c in ("known", "logs", "new", "once")))
     joined = rows.join(rest, F.col("row") == F.col("of"), "left")
     of_rest = lambda name: F.coalesce(name, F.lit(0))
     total, n_rare = math.log10(n_train + n_words + 1), n_train - int(n.sum()) + n_words - len(n) + 1
     # A rare word has its own share of their class, one added to every count.
-    model_score = F.col("s.model") + of_rest("gain") + of_rest("logs") - (F.col("s.tokens") - F.col("s.known")) * math.log10(n_rare)
+    gain = F.when(F.col("fold") == SCORED, of_rest("new")).otherwise(of_rest("once"))
+    model_score = F.col("s.model") + gain + of_rest("logs") - (F.col("s.tokens") - F.col("s.known")) * math.log10(n_rare)
     result = F.struct((F.col("fold") == SCORED).alias("held_out"), F.col("s.tokens").alias("n_tokens"), (F.col("s.known") + of_rest("known")).alias("n_known"),
                       F.lit(n_train).cast("long").alias("train_tokens"), (F.col("s.logs") + of_rest("logs") - F.col("s.tokens") * total).alias("base"),
                       model_score.alias("model"))

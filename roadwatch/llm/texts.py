@@ -49,12 +49,12 @@ def free_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
-def written(df: DataFrame, name: str, *by: str) -> DataFrame:
+def written(df: DataFrame, name: str, *by: str, codec: str = "snappy") -> DataFrame:
     """``df`` as a table in the cluster's shared folder, so that later steps don't compute it again.
 
     With ``by``, the table has a folder for each value of those columns.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    (df.write.partitionBy(*by) if by else df.write).parquet(path)
+    (df.write.partitionBy(*by) if by else df.write).parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(path)
