@@ -21,8 +21,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 #: Largest share of words in repeated three-word windows.
 MAX_REPEATED_WORDS = 0.5
-#: Largest share of a text's word characters in repeated n-grams, by n: more than half is repetition.
-MAX_NGRAM_CHARS = {5: 0.50, 7: 0.50, 10: 0.50}
+#: Largest share of a text's word characters in repeated n-grams, by n: longer ones seldom repeat by chance, so fewer are allowed.
+MAX_NGRAM_CHARS = {5: 0.50, 7: 0.40, 10: 0.30}
 #: Largest share of a text's word characters in lines equal to an earlier line.
 MAX_LINE_CHARS = 0.30
 

@@ -64,6 +64,15 @@ def test_only_repetitive_texts_go(spark):
     assert {r.doc_id for r in kept.collect()} == {1, None}
 
 
+def test_long_repeated_passages_have_lower_limits(spark):
+    passage = " ".join(f"part{i}" for i in range(12))
+    mixed = lambda share: " ".join(f"{passage} " + " ".join(f"w{n}x{i}" for i in range(share)) for n in range(10))
+    df = spark.createDataFrame([(1, mixed(15)), (2, mixed(60))], "doc_id long, text string")  # 4 and 2 words of 10 are repeated
+    judged = {r.doc_id: r.repetition for r in quality.with_repetition(df).collect()}
+    assert not judged[1].base_failed and not judged[1].kept
+    assert judged[2].kept
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert quality.keep_good(df).count() == 0
