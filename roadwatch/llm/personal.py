@@ -34,6 +34,11 @@ CLEAR = {
                         r"|(?<![\w+])\+[0-9]{8,15}(?![\w-])|(?<![\w+-])[0-9]{10}(?![\w-])"),
 }
 
+#: Ten digits in a row can be a time, an ISBN or a count. They are a phone number only shortly after one of these words.
+PHONE_WORDS = ("call", "cell", "contact", "dial", "fax", "handy", "mobile", "móvil", "number", "phone", "ring", "tel", "telefon", "telefono",
+               "telephone", "teléfono", "téléphone", "tél", "whatsapp")
+TELLING = re.compile(rf"(?<!\w)(?:{'|'.join(PHONE_WORDS)})(?!\w)[^0-9\n]{{0,16}}$", re.IGNORECASE)
+
 # Cyrillic and Greek letters that look like the Latin ones below them.
 LOOKS = "АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧο"
 LATIN = "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXo"
@@ -80,6 +85,11 @@ def valid(kind: str, found: str) -> bool:
     return kind == "email" or 8 <= len(digits) <= 15
 
 
+def told(kind: str, text: str, start: int, end: int) -> bool:
+    """False for ten bare digits without a word before them that tells of a phone."""
+    return kind != "phone" or not text[start:end].isdigit() or bool(TELLING.search(text[max(0, start - 32):start]))
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """Identifiers that stand undisguised: leftmost, not overlapping within a kind, by kind and start."""
     spans, end = [], 0
@@ -136,7 +146,7 @@ def find(text: str) -> tuple[list, list]:
     for kind in KINDS:
         for m in CLEAR[kind].finditer(clear.text):
             start, end = clear.source(*m.span())
-            if valid(kind, m[0]) and all(end <= s or e <= start for _, s, e in plain + added):
+            if valid(kind, m[0]) and told(kind, clear.text, *m.span()) and all(end <= s or e <= start for _, s, e in plain + added):
                 added.append((kind, start, end))
     return plain, added
 

@@ -51,6 +51,15 @@ def test_disguises_map_back_to_the_source():
         ("card", "4111111111111111"), ("ip", "10.2.3.4"), ("phone", "+1 (212) 555-0101")]
 
 
+def test_ten_digits_need_a_word_that_tells_of_a_phone():
+    for text in ("created_at=1700000000", "ISBN 0306406152", "id: 1700000000", "count zero one two three four five six seven eight nine"):
+        assert found(text) == [], text
+    assert found("Phone: 2125550101") == [("phone", "2125550101")]
+    assert found("my number is 2125550101, ask for Jo") == [("phone", "2125550101")]
+    assert found("recall 2125550101") == []
+    assert found("reach us on 212-555-0101") == [("phone", "212-555-0101")]
+
+
 def test_disguises_beyond_ascii_need_no_other_mark():
     assert found("jo（at）mail（dot）com") == [("email", "jo（at）mail（dot）com")]
     assert found("jo at mail\u00A0dot\u00A0com") == [("email", "jo at mail\u00A0dot\u00A0com")]
