@@ -1,6 +1,7 @@
 """Groups of similar texts against a comparison of all pairs."""
 
 import random
+import re
 
 import pytest
 
@@ -62,3 +63,16 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == df.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["2", "5", "7", "None"]
     assert near.keep_one_each(df.limit(0)).count() == 0
+
+
+def test_sketch_distance_counts_bits_in_compiled_code(spark, scratch, capsys):
+    rng = random.Random(3)
+    sketch = lambda: [rng.getrandbits(64) - 2 ** 63 for _ in range(near.SKETCH_WORDS)]
+    rows = [(sketch(), sketch()) for _ in range(20)] + [([7] * near.SKETCH_WORDS, [7] * near.SKETCH_WORDS)]
+    spark.createDataFrame(rows, "a array<long>, b array<long>").write.parquet(f"{scratch}/sketches")
+    table = spark.read.parquet(f"{scratch}/sketches")
+    got = table.select("a", "b", near.sketch_distance(table.a, table.b).alias("d")).collect()
+    assert [r.d for r in got] == [sum(((x ^ y) & (2 ** 64 - 1)).bit_count() for x, y in zip(r.a, r.b)) for r in got]
+    table.filter(near.sketch_distance(table.a, table.b) <= 900).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert all(n < 8000 for n in sizes)  # the JVM compiles no larger method
